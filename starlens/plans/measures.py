@@ -358,3 +358,11 @@ SELECT * FROM (
     )
 ) WHERE rank_in_category <= 3
 """
+
+
+# The headline totals kept current by the streaming KPI job.
+STREAM_KPI_TOTALS_SQL = """
+SELECT COUNT(*) AS total_lines, CAST(SUM(sales_amount) AS BIGINT) AS total_sales,
+       CAST(SUM(quantity) AS BIGINT) AS total_quantity, COUNT(DISTINCT order_number) AS total_orders
+FROM fact_sales
+"""

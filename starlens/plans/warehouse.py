@@ -289,3 +289,79 @@ UNION ALL
 SELECT 'repeated_rows', 'dim_products',
        COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM dim_products)), COUNT(*) FROM dim_products
 """
+
+
+# ---------------------------------------------------------------------------
+# The CSV rules in DuckDB SQL, generated from the declared schemas.
+
+def _duck_field_check(i: int, field: T.StructField) -> tuple[str, str]:
+    """(typed value, field acceptable) over p[i] for DuckDB."""
+    raw = f"p[{i}]"
+    dtype = field.dataType
+    if isinstance(dtype, T.StringType):
+        return (f"NULLIF({raw}, '')", f"({raw} = '' OR length({raw}) <= {schemas.TEXT_LIMIT})")
+    if isinstance(dtype, T.DateType):
+        ok = f"(regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST({raw} AS DATE) IS NOT NULL)"
+        return (f"CASE WHEN {ok} THEN CAST({raw} AS DATE) END", f"({raw} = '' OR {ok})")
+    if isinstance(dtype, T.ShortType):
+        low, high = schemas.QUANTITY_RANGE
+        ok = (f"(regexp_full_match({raw}, '-?[0-9]+') AND "
+              f"TRY_CAST({raw} AS INTEGER) BETWEEN {low} AND {high})")
+        return (f"CASE WHEN {ok} THEN CAST({raw} AS SMALLINT) END", f"({raw} = '' OR {ok})")
+    sql_type = "BIGINT" if isinstance(dtype, T.LongType) else "INTEGER"
+    ok = f"(regexp_full_match({raw}, '-?[0-9]+') AND TRY_CAST({raw} AS {sql_type}) IS NOT NULL)"
+    return (f"CASE WHEN {ok} THEN CAST({raw} AS {sql_type}) END", f"({raw} = '' OR {ok})")
+
+
+def _duck_classified(table: str) -> str:
+    fields = schemas.STAR[table].fields
+    checks = [_duck_field_check(i + 1, f) for i, f in enumerate(fields)]
+    values = ",\n           ".join(f"CASE WHEN len(p) = {len(fields)} THEN {v} END AS {f.name}"
+                                   for (v, _), f in zip(checks, fields))
+    first_bad = " ".join(f"WHEN NOT {ok} THEN '{f.name}'" for (_, ok), f in zip(checks, fields))
+    return f"""
+    SELECT source_file, line_number, line, '{table}' AS table_name,
+           {values},
+           CASE WHEN len(p) <> {len(fields)} THEN 'field_count'
+                WHEN CASE {first_bad} END IS NOT NULL THEN 'bad_value' END AS reason,
+           CASE WHEN len(p) = {len(fields)} THEN CASE {first_bad} END END AS bad_column
+    FROM (SELECT *, string_split(line, ',') AS p FROM load_lines
+          WHERE starts_with(source_file, '{table}_') AND line_number <> 1)
+"""
+
+
+def _duck_load(table: str) -> str:
+    names = ", ".join(f.name for f in schemas.STAR[table].fields)
+    return f"SELECT source_file, line_number, {names} FROM ({_duck_classified(table)}) WHERE reason IS NULL"
+
+
+CSV_LOAD_SALES_SQL = _duck_load("fact_sales")
+CSV_LOAD_CUSTOMERS_SQL = _duck_load("dim_customers")
+CSV_LOAD_PRODUCTS_SQL = _duck_load("dim_products")
+
+LOAD_REJECTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT source_file, line_number, table_name, line, reason, bad_column FROM ({_duck_classified(t)}) "
+    f"WHERE reason IS NOT NULL" for t in csv_feed.FILE_PREFIX)
+
+WAREHOUSE_BUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(DISTINCT source_file) AS files, COUNT(*) AS lines_read, "
+    f"COUNT(*) FILTER (WHERE reason IS NULL) AS rows_loaded, "
+    f"COUNT(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected FROM ({_duck_classified(t)})"
+    for t in csv_feed.FILE_PREFIX)
+
+
+def _duck_profile(table: str) -> str:
+    parts = []
+    for i, f in enumerate(schemas.STAR[table].fields):
+        text = isinstance(f.dataType, T.StringType)
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, {i + 1} AS ordinal_position, "
+            f"'{f.dataType.simpleString()}' AS data_type, 'YES' AS is_nullable, "
+            f"CAST({schemas.TEXT_LIMIT if text else 'NULL'} AS INTEGER) AS character_maximum_length, "
+            f"COUNT(*) FILTER (WHERE {f.name} IS NULL) AS null_count, "
+            f"CAST({f'MAX(length({f.name}))' if text else 'NULL'} AS INTEGER) AS observed_max_length "
+            f"FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_duck_profile(t) for t in schemas.STAR)
