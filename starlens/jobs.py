@@ -246,19 +246,15 @@ def category_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer report; also published as the view ``gold.report_customers``."""
-    star = read_star(spark, folder)
-    warehouse.write_star(star, WAREHOUSE_DB)
-    part_to_whole.publish_report_views(spark, WAREHOUSE_DB, REPORT_DATE)
-    return part_to_whole.report_customers(star, REPORT_DATE)
+    """The customer report; also published as the view ``gold.report_customers`` over ``folder``."""
+    part_to_whole.publish_report_views(spark, WAREHOUSE_DB, REPORT_DATE, folder=folder)
+    return part_to_whole.report_customers(read_star(spark, folder), REPORT_DATE)
 
 
 def report_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The product report; also published as the view ``gold.report_products``."""
-    star = read_star(spark, folder)
-    warehouse.write_star(star, WAREHOUSE_DB)
-    part_to_whole.publish_report_views(spark, WAREHOUSE_DB, REPORT_DATE)
-    return part_to_whole.report_products(star, REPORT_DATE)
+    """The product report; also published as the view ``gold.report_products`` over ``folder``."""
+    part_to_whole.publish_report_views(spark, WAREHOUSE_DB, REPORT_DATE, folder=folder)
+    return part_to_whole.report_products(read_star(spark, folder), REPORT_DATE)
 
 
 def report_views_publish(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ that the warehouse namespace holds only the star and its report views.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,32 +108,58 @@ def quarantine(rejects: DataFrame, db: str = QUARANTINE_DB, name: str = "load_re
     return refresh_table(rejects, f"{db}.{name}")
 
 
+def _table_of_file(source_file: str) -> F.Column:
+    """Star table a feed file belongs to, from its name prefix (NULL for other files)."""
+    col = F.col(source_file)
+    out = None
+    for table, prefix in csv_feed.FILE_PREFIX.items():
+        out = (F.when(col.startswith(prefix), F.lit(table)) if out is None
+               else out.when(col.startswith(prefix), F.lit(table)))
+    return out
+
+
 def warehouse_build(feed: DataFrame, db: str = "gold", max_errors: int | None = 10,
                     quarantine_db: str = QUARANTINE_DB) -> DataFrame:
     """Load the three star tables from the feed, quarantine bad lines, report per table.
 
-    All three tables are validated before any is replaced.  Returns one row
-    per table: files, lines read, rows loaded and rows rejected.
+    Each table's lines are parsed once and kept (memory, spilling to disk)
+    while they are checked, quarantined and loaded.  All three tables are
+    checked against ``max_errors`` before any is replaced.  The report is
+    read back from what was written: one row per table with files, lines
+    read, rows loaded and rows rejected.
     """
     spark = feed.sparkSession
-    classified = {t: csv_feed.classify(feed, t) for t in csv_feed.FILE_PREFIX}
-    if max_errors is not None:
+    classified = {t: csv_feed.classify(feed, t).persist(StorageLevel.MEMORY_AND_DISK)
+                  for t in csv_feed.FILE_PREFIX}
+    try:
+        if max_errors is not None:
+            for df in classified.values():
+                check_reject_limit(df, max_errors)
+        rejects = [csv_feed.rejected(df, t) for t, df in classified.items()]
+        quarantined = quarantine(rejects[0].unionByName(rejects[1]).unionByName(rejects[2]), quarantine_db)
+        ensure_database(spark, db)
+        for table, df in classified.items():
+            rows = csv_feed.accepted(df, table).drop("source_file", "line_number")
+            refresh_table(rows, f"{db}.{table}", schemas.STAR[table])
+    finally:
         for df in classified.values():
-            check_reject_limit(df, max_errors)
-
-    quarantine(load_rejects(feed), quarantine_db)
-    ensure_database(spark, db)
-    for table, df in classified.items():
-        rows = csv_feed.accepted(df, table).drop("source_file", "line_number")
-        refresh_table(rows, f"{db}.{table}", schemas.STAR[table])
-
-    stats = [df.agg(F.count_distinct("source_file").alias("files"),
-                    F.count(F.lit(1)).alias("lines_read"),
-                    F.count_if(F.col(csv_feed.REASON).isNull()).alias("rows_loaded"),
-                    F.count_if(F.col(csv_feed.REASON).isNotNull()).alias("rows_rejected"))
-             .select(F.lit(table).alias("table_name"), "files", "lines_read", "rows_loaded", "rows_rejected")
-             for table, df in classified.items()]
-    return stats[0].unionByName(stats[1]).unionByName(stats[2])
+            df.unpersist()
+
+    read = (feed.where(F.col("line_number") != 1)
+            .select(_table_of_file("source_file").alias("table_name"), "source_file")
+            .groupBy("table_name").agg(F.count_distinct("source_file").alias("files"),
+                                       F.count(F.lit(1)).alias("lines_read")))
+    rejected = quarantined.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_rejected"))
+    loaded = [spark.table(f"{db}.{t}").agg(F.count(F.lit(1)).alias("rows_loaded"))
+              .select(F.lit(t).alias("table_name"), "rows_loaded") for t in csv_feed.FILE_PREFIX]
+    out = loaded[0].unionByName(loaded[1]).unionByName(loaded[2])
+    # Both sides of each join hold at most one row per table.
+    out = out.join(F.broadcast(read), "table_name", "left").join(F.broadcast(rejected), "table_name", "left")
+    return out.select("table_name",
+                      F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
+                      F.coalesce("lines_read", F.lit(0)).cast("bigint").alias("lines_read"),
+                      F.col("rows_loaded").cast("bigint"),
+                      F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"))
 
 
 def fact_sales_refresh(sales: DataFrame, db: str = "gold", runs: int = 2) -> DataFrame:

@@ -37,6 +37,7 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 REASON = "reject_reason"
 BAD_COLUMN = "bad_column"
+PARSED = "parsed"
 
 
 def table_lines(feed: DataFrame, table: str) -> DataFrame:
@@ -44,71 +45,92 @@ def table_lines(feed: DataFrame, table: str) -> DataFrame:
     return feed.where(F.col("source_file").startswith(FILE_PREFIX[table]) & (F.col("line_number") != 1))
 
 
-def _convert(raw: Column, field: T.StructField) -> tuple[Column, Column]:
-    """(typed value, field is acceptable) for one raw text field."""
+def _value(raw: Column, field: T.StructField) -> Column:
+    """The typed value of a raw text field, NULL when it is empty or does not convert."""
     dtype = field.dataType
     empty = raw.isNull() | (raw == "")
     if isinstance(dtype, T.StringType):
-        value = F.when(~empty, raw)
-        ok = empty | (F.char_length(raw) <= schemas.TEXT_LIMIT)
-    elif isinstance(dtype, T.DateType):
-        parsed = F.try_to_date(raw, "yyyy-MM-dd")
-        value = F.when(~empty & raw.rlike(_DATE), parsed)
-        ok = empty | value.isNotNull()
-    elif isinstance(dtype, T.ShortType):
+        return F.when(~empty, raw)
+    if isinstance(dtype, T.DateType):
+        return F.when(~empty & raw.rlike(_DATE), F.try_to_date(raw, "yyyy-MM-dd"))
+    if isinstance(dtype, T.ShortType):
         number = raw.try_cast("int")
         in_range = number.between(*schemas.QUANTITY_RANGE)
-        value = F.when(~empty & raw.rlike(_INTEGER) & in_range, number.cast("smallint"))
-        ok = empty | value.isNotNull()
-    elif isinstance(dtype, (T.IntegerType, T.LongType)):
-        number = raw.try_cast(dtype.simpleString())
-        value = F.when(~empty & raw.rlike(_INTEGER), number)
-        ok = empty | value.isNotNull()
-    else:
-        raise TypeError(f"no CSV conversion for {dtype.simpleString()}")
-    return value, ok
+        return F.when(~empty & raw.rlike(_INTEGER) & in_range, number.cast("smallint"))
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        return F.when(~empty & raw.rlike(_INTEGER), raw.try_cast(dtype.simpleString()))
+    raise TypeError(f"no CSV conversion for {dtype.simpleString()}")
+
+
+def _acceptable(raw: Column, value: Column, field: T.StructField) -> Column:
+    """True when a raw field is empty (NULL) or converted into ``value``."""
+    empty = raw.isNull() | (raw == "")
+    if isinstance(field.dataType, T.StringType):
+        return empty | (F.char_length(raw) <= schemas.TEXT_LIMIT)
+    return empty | value.isNotNull()
 
 
 def classify(feed: DataFrame, table: str) -> DataFrame:
-    """Parse ``table``'s lines: typed columns plus ``reject_reason`` and ``bad_column``.
+    """Parse ``table``'s lines: ``source_file``, ``line_number``, ``line`` and a ``parsed`` struct.
+
+    ``parsed`` holds the table's columns in declared order (NULL on rejected
+    lines), ``bad_column`` and ``reject_reason`` (NULL for loaded lines).
 
-    Output columns: ``source_file``, ``line_number``, ``line``, the table's
-    columns in declared order (NULL on rejected lines), ``reject_reason``
-    (NULL for loaded lines) and ``bad_column``.
+    The work is staged in small projections (split, raw fields, typed
+    values, verdict) whose intermediate columns are each computed once, so
+    every stage compiles to compact generated code.
     """
     schema = schemas.STAR[table]
-    width = len(schema.fields)
-    parts = F.split(F.col("line"), ",", -1)
-    right_width = F.size(parts) == width
-    typed, oks = [], []
-    for i, field in enumerate(schema.fields):
-        raw = F.when(right_width, F.try_element_at(parts, F.lit(i + 1)))
-        value, ok = _convert(raw, field)
-        typed.append((field.name, value))
-        oks.append((field.name, ok))
-    first_bad = F.coalesce(*[F.when(~ok, F.lit(name)) for name, ok in oks])
-    lines = table_lines(feed, table).select(
-        "source_file", "line_number", "line",
-        *[value.alias(name) for name, value in typed],
-        F.when(right_width, first_bad).alias(BAD_COLUMN))
-    return lines.withColumn(REASON, F.when(~right_width, F.lit("field_count"))
-                            .when(F.col(BAD_COLUMN).isNotNull(), F.lit("bad_value")))
+    names = [f.name for f in schema.fields]
+    keep = ["source_file", "line_number", "line"]
+    split = table_lines(feed, table).select(*keep, F.split(F.col("line"), ",", -1).alias("__parts"))
+    width_ok = F.size("__parts") == len(names)
+    raw = split.select(*keep, width_ok.alias("__width_ok"), *[
+        F.when(width_ok, F.try_element_at(F.col("__parts"), F.lit(i + 1))).alias(f"__raw_{n}")
+        for i, n in enumerate(names)])
+    typed = raw.select(*keep, "__width_ok", *[f"__raw_{n}" for n in names], *[
+        _value(F.col(f"__raw_{f.name}"), f).alias(f.name) for f in schema.fields])
+    first_bad = F.coalesce(*[
+        F.when(~_acceptable(F.col(f"__raw_{f.name}"), F.col(f.name), f), F.lit(f.name))
+        for f in schema.fields])
+    judged = typed.select(*keep, "__width_ok", *names, F.when(F.col("__width_ok"), first_bad).alias(BAD_COLUMN))
+    reason = (F.when(~F.col("__width_ok"), F.lit("field_count"))
+              .when(F.col(BAD_COLUMN).isNotNull(), F.lit("bad_value")))
+    return judged.select(*keep, F.struct(*names, BAD_COLUMN, reason.alias(REASON)).alias(PARSED))
+
+
+def _keep(classified: DataFrame, loaded: bool) -> DataFrame:
+    """Rows whose parse was (or was not) accepted, with the parse expanded into columns.
+
+    The selection is a generator over a zero- or one-element array rather
+    than a filter, so the optimizer cannot push it below the parse and
+    evaluate the parse twice.
+    """
+    def wanted(p: Column) -> Column:
+        return p[REASON].isNull() if loaded else p[REASON].isNotNull()
+
+    return classified.select("source_file", "line_number", "line",
+                             F.inline(F.filter(F.array(PARSED), wanted)))
 
 
 def accepted(classified: DataFrame, table: str) -> DataFrame:
     """Loaded lines: ``source_file``, ``line_number`` and the typed columns."""
     names = [f.name for f in schemas.STAR[table].fields]
-    return classified.where(F.col(REASON).isNull()).select("source_file", "line_number", *names)
+    return _keep(classified, loaded=True).select("source_file", "line_number", *names)
 
 
 def rejected(classified: DataFrame, table: str) -> DataFrame:
     """Rejected lines with their text, reason and first bad column."""
-    return classified.where(F.col(REASON).isNotNull()).select(
+    return _keep(classified, loaded=False).select(
         "source_file", "line_number", F.lit(table).alias("table_name"), "line",
         F.col(REASON).alias("reason"), BAD_COLUMN)
 
 
 def rejects_per_file(classified: DataFrame) -> DataFrame:
     """Number of rejected lines per source file (files without rejects are absent)."""
-    return classified.where(F.col(REASON).isNotNull()).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rejects"))
+    return _keep(classified, loaded=False).groupBy("source_file").agg(F.count(F.lit(1)).alias("rejects"))
+
+
+def is_loaded(classified: DataFrame) -> Column:
+    """True for the rows of ``classified`` whose line loads."""
+    return classified[PARSED][REASON].isNull()
