@@ -5,9 +5,10 @@ guest checkout account, a core catalogue).  Dimensions are far smaller but
 still grow with the business, so they are broadcast only after their row
 count has been checked.  Beyond the limit, additive measures are first
 reduced to one row per fact key (map-side combine), which makes the join a
-join of two dimension-sized relations whatever the skew; measures that need
-the individual lines (distinct counts) fall back to a shuffle join, where
-adaptive execution splits skewed partitions.
+join of two dimension-sized relations whatever the skew.  Distinct counts
+per dimension member are also taken per fact key first; only distinct
+counts over groups that merge several keys need the lines themselves, in
+a shuffle join where adaptive execution splits skewed partitions.
 
 Semantics follow a left join from the fact: every fact line is matched to
 each dimension row with an equal, non-NULL key (a key on two dimension rows
@@ -111,6 +112,11 @@ def aggregate_by_dimension(fact: DataFrame, dim: DataFrame, key: str,
     dims = dim.select(F.col(key).alias(_DIM_KEY), *[c.alias(n) for n, c in attrs.items()])
     inputs = {f"__m{i}": m.expr for i, m in enumerate(measures)}
     group_cols = [*groups, *attrs]
+    additive = all(m.additive for m in measures)
+    keyed = key in attrs and str(attrs[key]) == str(F.col(key))
+
+    if not additive and keyed:
+        return _distinct_by_member(fact, dims, key, attrs, groups, measures, inputs, broadcast_limit)
 
     if fits_broadcast(dims, broadcast_limit):
         # Small dimension: one map-side broadcast join, then a single aggregation.
@@ -120,19 +126,60 @@ def aggregate_by_dimension(fact: DataFrame, dim: DataFrame, key: str,
         return joined.groupBy(*group_cols).agg(
             *[m.over_lines(F.col(n)) for n, m in zip(inputs, measures)])
 
-    if all(m.additive for m in measures):
+    if additive:
         # Large dimension: reduce the fact to one row per key first, so the join
         # moves dimension-sized data and no key can skew it.
-        per_key = fact.groupBy(F.col(key).alias(_FACT_KEY), *[c.alias(n) for n, c in groups.items()]).agg(
-            *[m.over_lines(c).alias(n) for (n, c), m in zip(inputs.items(), measures)])
+        per_key = _per_key(fact, key, groups, measures, inputs)
         joined = per_key.join(dims, per_key[_FACT_KEY] == dims[_DIM_KEY], "left")
         return joined.groupBy(*group_cols).agg(
             *[m.merge(F.col(n)) for n, m in zip(inputs, measures)])
 
-    # Large dimension and distinct counts: a shuffle join of the lines; adaptive
-    # execution splits the partitions of hot keys.
+    # Large dimension, distinct counts over groups that merge several keys: a
+    # shuffle join of the lines; adaptive execution splits the partitions of hot keys.
     lines = fact.select(F.col(key).alias(_FACT_KEY), *[c.alias(n) for n, c in groups.items()],
                         *[c.alias(n) for n, c in inputs.items()])
     joined = lines.join(dims, lines[_FACT_KEY] == dims[_DIM_KEY], "left")
     return joined.groupBy(*group_cols).agg(
         *[m.over_lines(F.col(n)) for n, m in zip(inputs, measures)])
+
+
+def _per_key(fact: DataFrame, key: str, groups: dict[str, Column], measures: Sequence[Measure],
+             inputs: dict[str, Column]) -> DataFrame:
+    """Every measure per fact key (and fact-side group), named by its input column."""
+    return fact.groupBy(F.col(key).alias(_FACT_KEY), *[c.alias(n) for n, c in groups.items()]).agg(
+        *[m.over_lines(c).alias(n) for (n, c), m in zip(inputs.items(), measures)])
+
+
+def _distinct_by_member(fact: DataFrame, dims: DataFrame, key: str, attrs: dict[str, Column],
+                        groups: dict[str, Column], measures: Sequence[Measure],
+                        inputs: dict[str, Column], broadcast_limit: int) -> DataFrame:
+    """Distinct counts per dimension member, computed per fact key before the lookup.
+
+    When the dimension key is a group column, each matched group holds the
+    lines of exactly one fact key, so every measure (distinct counts
+    included) can be taken per fact key on narrow rows and then attached to
+    the member: sums add up over repeated dimension rows, distinct counts,
+    minima and maxima carry over.  Only the unknown member merges several
+    keys; its lines (NULL keys and keys missing from the dimension) are
+    aggregated on their own.
+    """
+    group_cols = [*groups, *attrs]
+    per_key = _per_key(fact, key, groups, measures, inputs)
+    known = dims.select(_DIM_KEY).where(F.col(_DIM_KEY).isNotNull()).distinct()
+
+    joined = per_key.join(sized_broadcast(dims, broadcast_limit), per_key[_FACT_KEY] == dims[_DIM_KEY])
+    matched = joined.groupBy(*group_cols).agg(*[
+        (F.max(F.col(n)) if m.kind == "count_distinct" else m.merge(F.col(n))).alias(m.name)
+        for n, m in zip(inputs, measures)])
+
+    # Lines whose key is NULL or has no dimension row: an anti join keeps both.
+    lines = fact.select(F.col(key).alias("__line_key"), *[c.alias(n) for n, c in groups.items()],
+                        *[c.alias(n) for n, c in inputs.items()])
+    known = sized_broadcast(known, broadcast_limit)
+    orphans = lines.join(known, lines["__line_key"] == known[_DIM_KEY], "left_anti")
+    unknown = orphans.groupBy(*groups).agg(F.count(F.lit(1)).alias("__lines"),
+                                           *[m.over_lines(F.col(n)) for n, m in zip(inputs, measures)])
+    # Without fact-side groups the aggregate yields one row even for no lines.
+    unknown = unknown.where(F.col("__lines") > 0).select(*groups, *[F.lit(None).cast(dims.schema[a].dataType).alias(a) for a in attrs],
+                             *[m.name for m in measures])
+    return matched.unionByName(unknown)
