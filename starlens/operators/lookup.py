@@ -172,11 +172,19 @@ def _distinct_by_member(fact: DataFrame, dims: DataFrame, key: str, attrs: dict[
         (F.max(F.col(n)) if m.kind == "count_distinct" else m.merge(F.col(n))).alias(m.name)
         for n, m in zip(inputs, measures)])
 
-    # Lines whose key is NULL or has no dimension row: an anti join keeps both.
+    # Lines whose key is NULL or has no dimension row.
     lines = fact.select(F.col(key).alias("__line_key"), *[c.alias(n) for n, c in groups.items()],
                         *[c.alias(n) for n, c in inputs.items()])
-    known = sized_broadcast(known, broadcast_limit)
-    orphans = lines.join(known, lines["__line_key"] == known[_DIM_KEY], "left_anti")
+    if fits_broadcast(known, broadcast_limit):
+        # A map-side anti join against the dimension's keys keeps both kinds.
+        orphans = lines.join(F.broadcast(known), lines["__line_key"] == known[_DIM_KEY], "left_anti")
+    else:
+        # Find the few unknown keys on distinct keys, then pick their lines with
+        # a semi join (null-safe, so NULL keys are kept too).
+        fact_keys = fact.select(F.col(key).alias(_FACT_KEY)).distinct()
+        unknown_keys = fact_keys.join(known, fact_keys[_FACT_KEY] == known[_DIM_KEY], "left_anti")
+        unknown_keys = sized_broadcast(unknown_keys, broadcast_limit)
+        orphans = lines.join(unknown_keys, lines["__line_key"].eqNullSafe(unknown_keys[_FACT_KEY]), "left_semi")
     unknown = orphans.groupBy(*groups).agg(F.count(F.lit(1)).alias("__lines"),
                                            *[m.over_lines(F.col(n)) for n, m in zip(inputs, measures)])
     # Without fact-side groups the aggregate yields one row even for no lines.

@@ -231,54 +231,40 @@ def column_profile(star: Star) -> DataFrame:
 def star_readiness_check(star: Star) -> DataFrame:
     """Counts of rows that break the star's expectations, with each table's row count.
 
-    Orphan checks first reduce the fact to one count per key, so the lookup
-    against the dimension's keys joins dimension-sized relations.
+    Each table is reduced once to its distinct rows with their number of
+    copies; every check is then an aggregate over that reduction (Spark
+    reuses the one shuffle for all of them).  Orphan checks sum the copies
+    per key and look the keys up among the dimension's keys, a join of
+    key-sized relations.
     """
-    sales, customers, products = star.sales, star.customers, star.products
-    rows = []
-
-    fact_total = sales.agg(F.count(F.lit(1)).alias("total_rows"),
-                           F.count_if(F.col("order_date").isNull()).alias("undated"))
-    rows.append(fact_total.select(F.lit("undated_lines").alias("check_name"),
-                                  F.lit("fact_sales").alias("table_name"),
-                                  F.col("undated").alias("bad_rows"), "total_rows"))
-
-    for check, dim, key in (("orphan_customer_lines", customers, "customer_key"),
-                            ("orphan_product_lines", products, "product_key")):
-        per_key = sales.groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
-        known = dim.where(F.col(key).isNotNull()).select(key).distinct().withColumn("known", F.lit(True))
-        matched = per_key.join(known, key, "left")
-        rows.append(matched.agg(
-            F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("lines"))), F.lit(0)).alias("bad_rows"),
-            F.coalesce(F.sum("lines"), F.lit(0)).alias("total_rows"),
-        ).select(F.lit(check).alias("check_name"), F.lit("fact_sales").alias("table_name"),
-                 "bad_rows", "total_rows"))
-
-    for table, dim, key in (("dim_customers", customers, "customer_key"),
-                            ("dim_products", products, "product_key")):
-        per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        stats = per_key.agg(
-            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).alias("null_keys"),
-            F.coalesce(F.sum(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0))
-            .alias("duplicate_keys"),
-            F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"))
-        for check in ("null_keys", "duplicate_keys"):
-            rows.append(stats.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
-                                     F.col(check).alias("bad_rows"), "total_rows"))
-
-    for table, df in star.tables().items():
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-        rows.append(copies.agg(
-            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("bad_rows"),
-            F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
-        ).select(F.lit("repeated_rows").alias("check_name"), F.lit(table).alias("table_name"),
-                 "bad_rows", "total_rows"))
-
+    copies = {name: df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+              for name, df in star.tables().items()}
+    n = F.col("__n")
+
+    def check(name: str, table: str, df: DataFrame, bad: F.Column) -> DataFrame:
+        return df.agg(F.coalesce(F.sum(bad), F.lit(0)).cast("bigint").alias("bad_rows"),
+                      F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("total_rows")).select(
+            F.lit(name).alias("check_name"), F.lit(table).alias("table_name"), "bad_rows", "total_rows")
+
+    fact = copies["fact_sales"]
+    rows = [check("undated_lines", "fact_sales", fact, F.when(F.col("order_date").isNull(), n))]
+    for name, dim_table, key in (("orphan_customer_lines", "dim_customers", "customer_key"),
+                                 ("orphan_product_lines", "dim_products", "product_key")):
+        per_key = fact.groupBy(key).agg(F.sum(n).alias("__n"))
+        known = (copies[dim_table].where(F.col(key).isNotNull()).select(F.col(key).alias("__known")).distinct()
+                 .withColumn("__found", F.lit(True)))
+        looked_up = per_key.join(known, per_key[key] == known["__known"], "left")
+        rows.append(check(name, "fact_sales", looked_up, F.when(F.col("__found").isNull(), n)))
+    for table, key in (("dim_customers", "customer_key"), ("dim_products", "product_key")):
+        per_key = copies[table].groupBy(key).agg(F.sum(n).alias("__n"))
+        rows.append(check("null_keys", table, per_key, F.when(F.col(key).isNull(), n)))
+        rows.append(check("duplicate_keys", table, per_key, F.when(F.col(key).isNotNull() & (n > 1), n)))
+    for table, df in copies.items():
+        rows.append(check("repeated_rows", table, df, n - 1))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
-    return out.select("check_name", "table_name", F.col("bad_rows").cast("bigint"),
-                      F.col("total_rows").cast("bigint"))
+    return out
 
 
 STAR_READINESS_CHECK_SQL = """

@@ -101,3 +101,27 @@ def test_fact_scan_reads_only_needed_columns(spark):
 def test_dated_filter_reaches_the_scan(spark):
     plan = _plan(jobs.sales_by_month_start(spark, data_dir("sf0.001")))
     assert "IsNotNull(order_date)" in plan
+
+
+def _same(a, b):
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_large_dimension_paths_give_the_same_answers(spark, folder):
+    from starlens.operators import aggregate_by_dimension, customer_report, measure, product_report
+
+    star = read_star(spark, data_dir(folder))
+    as_of = jobs.REPORT_DATE
+    _same(customer_report(star.sales, star.customers, as_of, broadcast_limit=0),
+          customer_report(star.sales, star.customers, as_of))
+    _same(product_report(star.sales, star.products, as_of, broadcast_limit=0),
+          product_report(star.sales, star.products, as_of))
+    sums = [measure("s", "sum", "sales_amount"), measure("q", "count", "quantity"),
+            measure("first", "min", "order_date")]
+    _same(aggregate_by_dimension(star.sales, star.products, "product_key", ["category"], sums, broadcast_limit=0),
+          aggregate_by_dimension(star.sales, star.products, "product_key", ["category"], sums))
+    distinct = [measure("orders", "count_distinct", "order_number")]
+    _same(aggregate_by_dimension(star.sales, star.customers, "customer_key", ["country"], distinct,
+                                 broadcast_limit=0),
+          aggregate_by_dimension(star.sales, star.customers, "customer_key", ["country"], distinct))
