@@ -166,8 +166,9 @@ def _distinct_by_member(fact: DataFrame, dims: DataFrame, key: str, attrs: dict[
     group_cols = [*groups, *attrs]
     per_key = _per_key(fact, key, groups, measures, inputs)
     known = dims.select(_DIM_KEY).where(F.col(_DIM_KEY).isNotNull()).distinct()
+    small = fits_broadcast(dims, broadcast_limit)
 
-    joined = per_key.join(sized_broadcast(dims, broadcast_limit), per_key[_FACT_KEY] == dims[_DIM_KEY])
+    joined = per_key.join(F.broadcast(dims) if small else dims, per_key[_FACT_KEY] == dims[_DIM_KEY])
     matched = joined.groupBy(*group_cols).agg(*[
         (F.max(F.col(n)) if m.kind == "count_distinct" else m.merge(F.col(n))).alias(m.name)
         for n, m in zip(inputs, measures)])
@@ -175,7 +176,7 @@ def _distinct_by_member(fact: DataFrame, dims: DataFrame, key: str, attrs: dict[
     # Lines whose key is NULL or has no dimension row.
     lines = fact.select(F.col(key).alias("__line_key"), *[c.alias(n) for n, c in groups.items()],
                         *[c.alias(n) for n, c in inputs.items()])
-    if fits_broadcast(known, broadcast_limit):
+    if small:
         # A map-side anti join against the dimension's keys keeps both kinds.
         orphans = lines.join(F.broadcast(known), lines["__line_key"] == known[_DIM_KEY], "left_anti")
     else:
