@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.plans import approx, exploration, measures, part_to_whole, performance, runs, trends, warehouse
+from starlens.plans import (approx, behaviour, exploration, measures, part_to_whole, performance, runs, trends,
+                            warehouse)
 from starlens.sources import read_feed, read_star
 
 REPORT_DATE = part_to_whole.REPORT_DATE
@@ -286,3 +287,17 @@ def approx_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_customers_per_product(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_customers_per_product(read_star(spark, folder))
+
+
+# Order and customer behaviour -------------------------------------------------
+
+def order_value_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.order_value_bands(read_star(spark, folder))
+
+
+def shipping_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.shipping_delay_profile(read_star(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.customer_cohort_retention(read_star(spark, folder))

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlens.session import ensure_checkpoint_dir
+
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of ``df`` in ``order`` (make the order total to fix ties)."""
@@ -45,6 +47,7 @@ def global_ranks(df: DataFrame, value: str, tie_break: Sequence[Column],
     """
     rank_name, dense_name, row_name = names
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()

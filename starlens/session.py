@@ -45,3 +45,14 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     return os.path.join(root, *parts) if parts else root
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the session's ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = shared_dir(spark)
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
