@@ -26,9 +26,20 @@ class LoadError(RuntimeError):
 
 
 def ensure_database(spark: SparkSession, db: str, location: str | None = None) -> None:
-    """Create the namespace ``db`` if it does not exist."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{where}")
+    """Create the namespace ``db`` if the catalog does not know it.
+
+    Without an explicit ``location`` a new namespace is placed in the
+    warehouse folder under a name unique to this application, so that files
+    left there by an earlier session whose catalog did not persist (Spark's
+    in-memory catalog) never collide with the tables written now.  A
+    namespace the catalog already knows keeps its location.
+    """
+    if spark.catalog.databaseExists(db):
+        return
+    if location is None:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        location = f"{warehouse}/{db}-{spark.sparkContext.applicationId}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
 
 
 def _ddl(schema: T.StructType) -> str:
