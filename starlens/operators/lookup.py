@@ -2,8 +2,8 @@
 
 The fact table is large and one key can hold a large share of its lines (a
 guest checkout account, a core catalogue).  Dimensions are far smaller but
-still grow with the business, so they are broadcast only after their row
-count has been checked.  Beyond the limit, additive measures are first
+still grow with the business, so they are broadcast only after their rows
+and bytes have been measured against fixed limits.  Beyond the limit, additive measures are first
 reduced to one row per fact key (map-side combine), which makes the join a
 join of two dimension-sized relations whatever the skew.  Distinct counts
 per dimension member are also taken per fact key first; only distinct
@@ -23,24 +23,46 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension, in rows after projection, that is broadcast to every task.
+# Largest relation, in rows and in bytes after projection, that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
 
 _DIM_KEY = "__dim_key"
 _FACT_KEY = "__fact_key"
+_ROW_OVERHEAD = 16
 
 
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counted, not estimated)."""
-    return df.limit(limit + 1).count() <= limit
+def _width(field: T.StructField) -> Column:
+    """Bytes one value of ``field`` takes in a broadcast hash relation (upper bound for fixed types)."""
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + 8
+    return F.lit(8)
+
+
+def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                   byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` has at most ``limit`` rows taking at most ``byte_limit`` bytes.
+
+    Both are measured on the data, not estimated: at most ``limit + 1`` rows
+    are read, so a large relation is not scanned in full.
+    """
+    row_bytes = sum((_width(f) for f in df.schema.fields), F.lit(_ROW_OVERHEAD))
+    rows, size = df.limit(limit + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    return rows <= limit and size <= byte_limit
 
 
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` hinted for broadcast if its row count is within ``limit``, else unchanged."""
+    """``df`` hinted for broadcast if it is within the row and byte limits, else unchanged."""
     return F.broadcast(df) if fits_broadcast(df, limit) else df
 
 
+def _is_column(c: Column, name: str) -> bool:
+    """True when ``c`` is the plain column ``name``."""
+    return str(c) == str(F.col(name))
+
+
 def _named(columns: Sequence[str] | Mapping[str, Column] | None) -> dict[str, Column]:
     if columns is None:
         return {}
@@ -113,7 +135,7 @@ def aggregate_by_dimension(fact: DataFrame, dim: DataFrame, key: str,
     inputs = {f"__m{i}": m.expr for i, m in enumerate(measures)}
     group_cols = [*groups, *attrs]
     additive = all(m.additive for m in measures)
-    keyed = key in attrs and str(attrs[key]) == str(F.col(key))
+    keyed = key in attrs and _is_column(attrs[key], key)
 
     if not additive and keyed:
         return _distinct_by_member(fact, dims, key, attrs, groups, measures, inputs, broadcast_limit)

@@ -125,3 +125,13 @@ def test_large_dimension_paths_give_the_same_answers(spark, folder):
     _same(aggregate_by_dimension(star.sales, star.customers, "customer_key", ["country"], distinct,
                                  broadcast_limit=0),
           aggregate_by_dimension(star.sales, star.customers, "customer_key", ["country"], distinct))
+
+
+def test_broadcast_check_measures_rows_and_bytes(spark):
+    from starlens.operators import fits_broadcast
+
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k long, s string")
+    assert fits_broadcast(df, limit=50)
+    assert not fits_broadcast(df, limit=49)
+    assert not fits_broadcast(df, limit=50, byte_limit=50 * 100)
+    assert fits_broadcast(df.limit(0))
