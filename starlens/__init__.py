@@ -13,7 +13,7 @@ Layout:
 * ``starlens.functions``  Column expressions with the warehouse's arithmetic
 * ``starlens.sources``    reading the star and parsing the CSV feed
 * ``starlens.operators``  reusable DataFrame -> DataFrame building blocks
-* ``starlens.plans``      the named analyses, grouped like the analysis scripts
+* ``starlens.plans``      the named analyses, grouped by theme
 * ``starlens.streaming``  incremental versions of ingest and key aggregates
 * ``starlens.jobs``       one ``(spark, folder)`` entry point per analysis
 """

@@ -4,7 +4,7 @@
 ``dim_customers.parquet``, ``dim_products.parquet``, ``load_lines.parquet``).
 Jobs that write (loads, refreshes, views) store their tables in the session
 catalog: the star in namespace ``gold``, rejected feed lines in
-``quarantine`` and the results of whole-script runs in ``analytics``.
+``quarantine`` and the results of whole-suite runs in ``analytics``.
 Reports are computed as of ``REPORT_DATE`` so that reruns are reproducible;
 call the functions in ``starlens.plans`` to choose another date.
 """

@@ -1,4 +1,4 @@
-"""The named analyses, grouped like the analysis scripts they come from:
+"""The named analyses, grouped by theme:
 
 * ``exploration``    dimension members and date ranges
 * ``measures``       single measures, magnitude breakdowns and rankings
@@ -7,5 +7,5 @@
 * ``part_to_whole``  shares of total and the customer and product reports
 * ``warehouse``      CSV loads, refreshes, views, inventory and profiles
 * ``approx``         sketch-based distinct counts
-* ``runs``           whole scripts as scheduled jobs
+* ``runs``           whole analysis suites as scheduled jobs
 """

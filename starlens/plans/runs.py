@@ -1,4 +1,4 @@
-"""Whole analysis scripts as scheduled jobs.
+"""Whole analysis suites as scheduled jobs.
 
 A run evaluates a list of named analyses over one star and stores each
 result as a table in a results namespace (replacing the previous run's),
