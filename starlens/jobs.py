@@ -218,6 +218,14 @@ def customer_yoy(spark: SparkSession, folder: str) -> DataFrame:
     return trends.customer_yoy(read_star(spark, folder))
 
 
+def category_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.category_yoy(read_star(spark, folder))
+
+
+def country_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.country_yoy(read_star(spark, folder))
+
+
 # Performance ---------------------------------------------------------------
 
 def product_cost_segments(spark: SparkSession, folder: str) -> DataFrame:

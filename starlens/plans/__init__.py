@@ -7,5 +7,6 @@
 * ``part_to_whole``  shares of total and the customer and product reports
 * ``warehouse``      CSV loads, refreshes, views, inventory and profiles
 * ``approx``         sketch-based distinct counts
+* ``behaviour``      order value bands, shipping punctuality, customer cohorts
 * ``runs``           whole analysis suites as scheduled jobs
 """

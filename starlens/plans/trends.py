@@ -109,21 +109,22 @@ def product_yoy(star: Star) -> DataFrame:
             .orderBy(F.col("product_name").asc_nulls_first(), "order_year"))
 
 
-def _compare_sql(period_expr: str, period: str, prev: str) -> str:
+def _compare_sql(period_expr: str, period: str, prev: str, entity: str = "product_name",
+                 dim: str = "dim_products", key: str = "product_key") -> str:
     return f"""
 WITH s AS (
-    SELECT {period_expr} AS {period}, p.product_name, CAST(SUM(f.sales_amount) AS BIGINT) AS current_sales
-    FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+    SELECT {period_expr} AS {period}, d.{entity}, CAST(SUM(f.sales_amount) AS BIGINT) AS current_sales
+    FROM fact_sales f LEFT JOIN {dim} d ON d.{key} = f.{key}
     WHERE f.order_date IS NOT NULL
     GROUP BY 1, 2
 ), a AS (
     SELECT *,
-           CAST(SUM(current_sales) OVER (PARTITION BY product_name)
-                // NULLIF(COUNT(current_sales) OVER (PARTITION BY product_name), 0) AS BIGINT) AS avg_sales,
-           LAG(current_sales) OVER (PARTITION BY product_name ORDER BY {period}) AS {prev}_sales
+           CAST(SUM(current_sales) OVER (PARTITION BY {entity})
+                // NULLIF(COUNT(current_sales) OVER (PARTITION BY {entity}), 0) AS BIGINT) AS avg_sales,
+           LAG(current_sales) OVER (PARTITION BY {entity} ORDER BY {period}) AS {prev}_sales
     FROM s
 )
-SELECT {period}, product_name, current_sales, avg_sales,
+SELECT {period}, {entity}, current_sales, avg_sales,
        current_sales - avg_sales AS diff_avg,
        CASE WHEN current_sales - avg_sales > 0 THEN 'Above Avg'
             WHEN current_sales - avg_sales < 0 THEN 'Below Avg' ELSE 'Avg' END AS avg_change,
@@ -177,3 +178,30 @@ SELECT order_year, customer_key, current_sales, py_sales, current_sales - py_sal
             WHEN current_sales - py_sales < 0 THEN 'Decrease' ELSE 'No Change' END AS py_change
 FROM a
 """
+
+
+def _dimension_yoy(star: Star, dim: str, attribute: str) -> DataFrame:
+    """Yearly dated sales per dimension attribute against its previous year with sales."""
+    table, key = (star.products, "product_key") if dim == "products" else (star.customers, "customer_key")
+    yearly = aggregate_by_dimension(
+        dated(star.sales), table, key, [attribute], [measure("current_sales", "sum", "sales_amount")],
+        fact_groups={"order_year": F.year("order_date")})
+    out = compare_periods(yearly, attribute, "order_year", "current_sales", previous="py")
+    return (out.select("order_year", attribute, "current_sales", "avg_sales", "diff_avg", "avg_change",
+                       "py_sales", "diff_py", "py_change")
+            .orderBy(F.col(attribute).asc_nulls_first(), "order_year"))
+
+
+def category_yoy(star: Star) -> DataFrame:
+    """Yearly sales per product category against the category's mean year and previous year with sales."""
+    return _dimension_yoy(star, "products", "category")
+
+
+def country_yoy(star: Star) -> DataFrame:
+    """Yearly sales per customer country against the country's mean year and previous year with sales."""
+    return _dimension_yoy(star, "customers", "country")
+
+
+_YEAR = "CAST(year(f.order_date) AS INTEGER)"
+CATEGORY_YOY_SQL = _compare_sql(_YEAR, "order_year", "py", "category")
+COUNTRY_YOY_SQL = _compare_sql(_YEAR, "order_year", "py", "country", "dim_customers", "customer_key")
