@@ -3,9 +3,10 @@
 The fact table is large and one key can hold a large share of its lines (a
 guest checkout account, a core catalogue).  Dimensions are far smaller but
 still grow with the business, so they are broadcast only after their rows
-and bytes have been measured against fixed limits.  Beyond the limit, additive measures are first
-reduced to one row per fact key (map-side combine), which makes the join a
-join of two dimension-sized relations whatever the skew.  Distinct counts
+and bytes have been measured against fixed limits.  Beyond the limits,
+additive measures are first reduced to one row per fact key (map-side
+combine), which makes the join a join of two dimension-sized relations
+whatever the skew.  Distinct counts
 per dimension member are also taken per fact key first; only distinct
 counts over groups that merge several keys need the lines themselves, in
 a shuffle join where adaptive execution splits skewed partitions.
@@ -211,6 +212,6 @@ def _distinct_by_member(fact: DataFrame, dims: DataFrame, key: str, attrs: dict[
     unknown = orphans.groupBy(*groups).agg(F.count(F.lit(1)).alias("__lines"),
                                            *[m.over_lines(F.col(n)) for n, m in zip(inputs, measures)])
     # Without fact-side groups the aggregate yields one row even for no lines.
-    unknown = unknown.where(F.col("__lines") > 0).select(*groups, *[F.lit(None).cast(dims.schema[a].dataType).alias(a) for a in attrs],
-                             *[m.name for m in measures])
+    no_member = [F.lit(None).cast(dims.schema[a].dataType).alias(a) for a in attrs]
+    unknown = unknown.where(F.col("__lines") > 0).select(*groups, *no_member, *[m.name for m in measures])
     return matched.unionByName(unknown)
