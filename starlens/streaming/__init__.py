@@ -2,6 +2,6 @@
 
 * ``ingest``           feed files -> validated order lines and quarantine
 * ``aggregates``       monthly sales, headline totals, revenue by category
-* ``customer_report``  the customer report as a stored, upserted table
+* ``customer_report``  per-customer streaming state and the stored, upserted report
 * ``changelog``        exactly-once epoch partitions and latest-per-key reads
 """

@@ -96,38 +96,40 @@ def test_category_revenue_stream(spark):
     assert same_multiset(got, expected), diff(got, expected)
 
 
-def test_customer_report_upserts_to_the_batch_report(spark):
+def test_feed_ingest_matches_the_batch_load(spark):
     base = tempfile.mkdtemp(prefix="run-")
     landing = os.path.join(base, "landing")
     os.makedirs(landing)
-    star = read_star(spark, data_dir("odd"))
-    files = _chunks(star.sales, 4, base)
+    feed = read_feed(spark, data_dir("sf0.001"))
+    files = _chunks(feed.orderBy("received_at", "source_file", "line_number"), 4, base)
 
     def run():
-        stream = aggregates.read_sales_stream(spark, landing, files_per_batch=1)
-        _wait(live_report.start_customer_report(stream, star.customers, f"{base}/lines", f"{base}/report",
-                                                f"{base}/cp", as_of=AS_OF, buckets=16))
+        stream = ingest.read_feed_stream(spark, landing, files_per_batch=1)
+        _wait(ingest.start_sales_ingest(stream, f"{base}/fact", f"{base}/quarantine", f"{base}/cp"))
 
     _two_waves(files, landing, run)
-    got = rows_of(live_report.read_customer_report(spark, f"{base}/report"))
-    expected = rows_of(customer_report(star.sales, star.customers, AS_OF))
+    got = rows_of(ingest.read_ingested(spark, f"{base}/fact"))
+    expected = rows_of(warehouse.load_csv(feed, "fact_sales"))
     assert same_multiset(got, expected), diff(got, expected)
+    rejected = changelog.read_all(spark, f"{base}/quarantine").count()
+    assert rejected == warehouse.load_rejects(feed).where("table_name = 'fact_sales'").count()
 
 
-def test_feed_ingest_matches_the_batch_load(spark):
+def test_customer_report_publishes_the_batch_report(spark):
     base = tempfile.mkdtemp(prefix="run-")
     landing = os.path.join(base, "landing")
     os.makedirs(landing)
-    feed = read_feed(spark, data_dir("sf0.001"))
-    files = _chunks(feed.orderBy("received_at", "source_file", "line_number"), 4, base)
+    star = read_star(spark, data_dir("odd"))
+    files = _chunks(star.sales, 4, base)
 
     def run():
-        stream = ingest.read_feed_stream(spark, landing, files_per_batch=1)
-        _wait(ingest.start_sales_ingest(stream, f"{base}/fact", f"{base}/quarantine", f"{base}/cp"))
+        stream = aggregates.read_sales_stream(spark, landing, files_per_batch=1)
+        _wait(live_report.start_customer_state(stream, star.customers, f"{base}/state", f"{base}/cp",
+                                               buckets=16, state_partitions=4))
+        live_report.publish_customer_report(spark, f"{base}/state", star.customers, f"{base}/report",
+                                            buckets=16, as_of=AS_OF)
 
     _two_waves(files, landing, run)
-    got = rows_of(ingest.read_ingested(spark, f"{base}/fact"))
-    expected = rows_of(warehouse.load_csv(feed, "fact_sales"))
+    got = rows_of(live_report.read_customer_report(spark, f"{base}/report"))
+    expected = rows_of(customer_report(star.sales, star.customers, AS_OF))
     assert same_multiset(got, expected), diff(got, expected)
-    rejected = changelog.read_all(spark, f"{base}/quarantine").count()
-    assert rejected == warehouse.load_rejects(feed).where("table_name = 'fact_sales'").count()
