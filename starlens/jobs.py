@@ -4,7 +4,8 @@
 ``dim_customers.parquet``, ``dim_products.parquet``, ``load_lines.parquet``).
 Jobs that write (loads, refreshes, views) store their tables in the session
 catalog: the star in namespace ``gold``, rejected feed lines in
-``quarantine`` and the results of whole-suite runs in ``analytics``.
+``quarantine.<table>_rejects`` and the results of whole-suite runs in
+``analytics``.
 Reports are computed as of ``REPORT_DATE`` so that reruns are reproducible;
 call the functions in ``starlens.plans`` to choose another date.
 """
@@ -62,19 +63,22 @@ def exploration_run(spark: SparkSession, folder: str) -> DataFrame:
 # Loading -------------------------------------------------------------------
 
 def csv_load_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.load_csv(read_feed(spark, folder), "fact_sales")
+    """Accepted fact_sales lines; the rejected ones replace that table's quarantine."""
+    return warehouse.load_csv(read_feed(spark, folder), "fact_sales", quarantine_db=warehouse.QUARANTINE_DB)
 
 
 def csv_load_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.load_csv(read_feed(spark, folder), "dim_customers")
+    """Accepted dim_customers lines; the rejected ones replace that table's quarantine."""
+    return warehouse.load_csv(read_feed(spark, folder), "dim_customers", quarantine_db=warehouse.QUARANTINE_DB)
 
 
 def csv_load_products(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.load_csv(read_feed(spark, folder), "dim_products")
+    """Accepted dim_products lines; the rejected ones replace that table's quarantine."""
+    return warehouse.load_csv(read_feed(spark, folder), "dim_products", quarantine_db=warehouse.QUARANTINE_DB)
 
 
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected feed lines, also stored in the quarantine table."""
+    """Rejected feed lines of all three tables, as stored in their quarantine tables."""
     return warehouse.quarantine(warehouse.load_rejects(read_feed(spark, folder)))
 
 

@@ -3,8 +3,9 @@
 Tables live in a catalog namespace (``gold`` by default).  Every load is a
 full refresh: the input is validated first and only then replaces the
 table's contents, so a failed validation leaves the previous table intact.
-Rejected feed lines go to a quarantine table in a separate namespace, so
-that the warehouse namespace holds only the star and its report views.
+Rejected feed lines go to one quarantine table per loaded table in a
+separate namespace, so that the warehouse namespace holds only the star and
+its report views.
 """
 
 from __future__ import annotations
@@ -86,15 +87,19 @@ def write_star(star: Star, db: str = "gold") -> None:
 # Loading the CSV feed
 
 
-def load_csv(feed: DataFrame, table: str, max_errors: int | None = None) -> DataFrame:
+def load_csv(feed: DataFrame, table: str, max_errors: int | None = None,
+             quarantine_db: str | None = None) -> DataFrame:
     """Typed rows of ``table`` parsed from the feed, with ``source_file`` and ``line_number``.
 
     With ``max_errors``, raise ``LoadError`` if any file has more rejected
-    lines than that; ``None`` allows any number.
+    lines than that; ``None`` allows any number.  With ``quarantine_db``
+    the rejected lines replace the table's quarantine in that namespace.
     """
     classified = csv_feed.classify(feed, table)
     if max_errors is not None:
         check_reject_limit(classified, max_errors)
+    if quarantine_db is not None:
+        quarantine({table: csv_feed.rejected(classified, table)}, quarantine_db)
     return csv_feed.accepted(classified, table)
 
 
@@ -107,16 +112,28 @@ def check_reject_limit(classified: DataFrame, max_errors: int) -> None:
         raise LoadError(f"files over the limit of {max_errors} rejected lines: {files}")
 
 
-def load_rejects(feed: DataFrame) -> DataFrame:
-    """Every non-header feed line that its table's load rejects, with reason and column."""
-    parts = [csv_feed.rejected(csv_feed.classify(feed, t), t) for t in csv_feed.FILE_PREFIX]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+def load_rejects(feed: DataFrame) -> dict[str, DataFrame]:
+    """Every non-header feed line that its table's load rejects, with reason and column, per table."""
+    return {t: csv_feed.rejected(csv_feed.classify(feed, t), t) for t in csv_feed.FILE_PREFIX}
 
 
-def quarantine(rejects: DataFrame, db: str = QUARANTINE_DB, name: str = "load_rejects") -> DataFrame:
-    """Store rejected lines in ``<db>.<name>`` (replacing the previous run's) and return the table."""
-    ensure_database(rejects.sparkSession, db)
-    return refresh_table(rejects, f"{db}.{name}")
+def quarantine_table(table: str, db: str = QUARANTINE_DB) -> str:
+    """Name of the quarantine table holding the rejected lines of ``table``'s loads."""
+    return f"{db}.{table}_rejects"
+
+
+def quarantine(rejects: dict[str, DataFrame], db: str = QUARANTINE_DB) -> DataFrame:
+    """Replace each table's quarantine with its rejected lines; return them all as stored.
+
+    Every loaded table has its own quarantine table, so loading one table
+    never touches another table's rejects.
+    """
+    ensure_database(next(iter(rejects.values())).sparkSession, db)
+    stored = [refresh_table(df, quarantine_table(table, db)) for table, df in rejects.items()]
+    out = stored[0]
+    for df in stored[1:]:
+        out = out.unionByName(df)
+    return out
 
 
 def _table_of_file(source_file: str) -> F.Column:
@@ -146,8 +163,7 @@ def warehouse_build(feed: DataFrame, db: str = "gold", max_errors: int | None =
         if max_errors is not None:
             for df in classified.values():
                 check_reject_limit(df, max_errors)
-        rejects = [csv_feed.rejected(df, t) for t, df in classified.items()]
-        quarantined = quarantine(rejects[0].unionByName(rejects[1]).unionByName(rejects[2]), quarantine_db)
+        quarantined = quarantine({t: csv_feed.rejected(df, t) for t, df in classified.items()}, quarantine_db)
         ensure_database(spark, db)
         for table, df in classified.items():
             rows = csv_feed.accepted(df, table).drop("source_file", "line_number")

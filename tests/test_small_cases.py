@@ -137,7 +137,7 @@ def test_quotes_are_kept_and_empty_fields_are_null(spark):
     ("SO1,1,2,2024-01-01,,,99999999999,1,5", "bad_value", "sales_amount"),
 ])
 def test_bad_lines_are_rejected_with_reason(spark, line, reason, column):
-    rejects = warehouse.load_rejects(feed(spark, [line])).collect()
+    rejects = warehouse.load_rejects(feed(spark, [line]))["fact_sales"].collect()
     assert [(r.reason, r.bad_column, r.line) for r in rejects] == [(reason, column, line)]
     assert warehouse.load_csv(feed(spark, [line]), "fact_sales").count() == 0
 
@@ -161,3 +161,10 @@ def test_refresh_checks_schema_before_replacing(spark):
     with pytest.raises(warehouse.LoadError):
         warehouse.refresh_table(star.sales.drop("price"), "refresh_guard.fact_sales", schemas.SALES)
     assert spark.table("refresh_guard.fact_sales").count() == 1
+
+
+def test_loads_quarantine_their_own_rejects(spark):
+    lines = feed(spark, ["SO1,1,2,2024-01-01,,,5,1,5", "SO2,1,2,2024-02-30,,,5,1,5"])
+    assert warehouse.load_csv(lines, "fact_sales", quarantine_db="quarantine_check").count() == 1
+    stored = spark.table(warehouse.quarantine_table("fact_sales", "quarantine_check")).collect()
+    assert [(r.line_number, r.bad_column) for r in stored] == [(3, "order_date")]

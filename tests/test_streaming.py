@@ -112,7 +112,7 @@ def test_feed_ingest_matches_the_batch_load(spark):
     expected = rows_of(warehouse.load_csv(feed, "fact_sales"))
     assert same_multiset(got, expected), diff(got, expected)
     rejected = changelog.read_all(spark, f"{base}/quarantine").count()
-    assert rejected == warehouse.load_rejects(feed).where("table_name = 'fact_sales'").count()
+    assert rejected == warehouse.load_rejects(feed)["fact_sales"].count()
 
 
 def test_customer_report_publishes_the_batch_report(spark):
