@@ -284,7 +284,7 @@ def product_segment_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def part_to_whole_run(spark: SparkSession, folder: str) -> DataFrame:
-    return runs.part_to_whole_run(read_star(spark, folder), WAREHOUSE_DB)
+    return runs.part_to_whole_run(read_star(spark, folder), WAREHOUSE_DB, folder=folder)
 
 
 # Approximate ---------------------------------------------------------------

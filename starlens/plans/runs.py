@@ -36,22 +36,23 @@ def run_steps(spark: SparkSession, steps: dict[str, Callable[[], DataFrame]],
 
 
 def exploration_run(star: Star, db: str = "gold", results_db: str = RESULTS_DB) -> DataFrame:
-    """Object listing, column listing, distinct members and date ranges.
+    """Object listing of the warehouse namespace, column listing, distinct members and date ranges.
 
-    The star is first stored in ``db`` with its report views, so the object
-    listing describes a complete warehouse.
+    Exploration only reads: the object listing describes ``db`` as it stands
+    (empty if it does not exist yet), the other steps read ``star``.
     """
     spark = star.sales.sparkSession
-    warehouse.write_star(star, db)
-    part_to_whole.publish_report_views(spark, db)
-    return run_steps(spark, {
-        "table_inventory": lambda: warehouse.table_inventory(spark, db),
+    steps: dict[str, Callable[[], DataFrame]] = {}
+    if spark.catalog.databaseExists(db):
+        steps["table_inventory"] = lambda: warehouse.table_inventory(spark, db)
+    steps.update({
         "column_profile": lambda: warehouse.column_profile(star),
         "distinct_countries": lambda: exploration.distinct_countries(star),
         "product_hierarchy": lambda: exploration.product_hierarchy(star),
         "order_date_range": lambda: exploration.order_date_range(star),
         "customer_age_range": lambda: exploration.customer_age_range(star),
-    }, results_db, "exploration_")
+    })
+    return run_steps(spark, steps, results_db, "exploration_")
 
 
 def measures_run(star: Star, results_db: str = RESULTS_DB) -> DataFrame:
@@ -80,13 +81,17 @@ def performance_run(star: Star, results_db: str = RESULTS_DB) -> DataFrame:
     }, results_db, "performance_")
 
 
-def part_to_whole_run(star: Star, db: str = "gold", results_db: str = RESULTS_DB) -> DataFrame:
-    """Category share of sales, then the customer and product report views."""
+def part_to_whole_run(star: Star, db: str = "gold", results_db: str = RESULTS_DB,
+                      folder: str | None = None) -> DataFrame:
+    """Category share of sales, then the customer and product report views.
+
+    The views read the Parquet tables in ``folder`` when it is given, else
+    the star tables of namespace ``db``.
+    """
     spark = star.sales.sparkSession
-    warehouse.write_star(star, db)
     share = run_steps(spark, {"category_share": lambda: part_to_whole.category_share(star)},
                       results_db, "part_to_whole_")
-    views = part_to_whole.publish_report_views(spark, db).select(
+    views = part_to_whole.publish_report_views(spark, db, folder=folder).select(
         F.col("view_name").alias("step"), F.concat(F.lit(f"{db}."), "view_name").alias("table_name"),
         "row_count")
     return share.unionByName(views)
