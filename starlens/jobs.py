@@ -271,8 +271,8 @@ def report_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_views_publish(spark: SparkSession, folder: str) -> DataFrame:
-    warehouse.write_star(read_star(spark, folder), WAREHOUSE_DB)
-    return part_to_whole.publish_report_views(spark, WAREHOUSE_DB, REPORT_DATE)
+    """Publish both report views in ``gold`` over the tables in ``folder``, without copying them."""
+    return part_to_whole.publish_report_views(spark, WAREHOUSE_DB, REPORT_DATE, folder=folder)
 
 
 def customer_segment_age_matrix(spark: SparkSession, folder: str) -> DataFrame:
