@@ -133,3 +133,37 @@ def test_customer_report_publishes_the_batch_report(spark):
     got = rows_of(live_report.read_customer_report(spark, f"{base}/report"))
     expected = rows_of(customer_report(star.sales, star.customers, AS_OF))
     assert same_multiset(got, expected), diff(got, expected)
+
+
+def test_customer_report_publish_rewrites_only_touched_slices(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    star = read_star(spark, data_dir("odd"))
+    one = star.sales.where("customer_key = 2").limit(1).first().customer_key
+    rest, late = star.sales.where(f"customer_key IS NULL OR customer_key <> {one}"), star.sales.where(
+        f"customer_key = {one}")
+    files = _chunks(rest, 2, os.path.join(base, "rest")) + _chunks(late, 1, os.path.join(base, "late"))
+
+    def run():
+        stream = aggregates.read_sales_stream(spark, landing, files_per_batch=1)
+        _wait(live_report.start_customer_state(stream, star.customers, f"{base}/state", f"{base}/cp",
+                                               buckets=8, state_partitions=4))
+        live_report.publish_customer_report(spark, f"{base}/state", star.customers, f"{base}/report",
+                                            buckets=8, as_of=AS_OF)
+
+    def slice_files():
+        report = f"{base}/report"
+        return {d: sorted(os.listdir(os.path.join(report, d))) for d in os.listdir(report) if d.startswith("slice=")}
+
+    _arrive(files[:2], landing, 0)
+    run()
+    before = slice_files()
+    _arrive(files[2:], landing, 2)
+    run()
+    after = slice_files()
+    touched = spark.range(1).select(live_report.slice_of(F.lit(one).cast("bigint"), 8)).first()[0]
+    assert {d for d in before if before[d] != after.get(d)} == {f"slice={touched}"}
+    got = rows_of(live_report.read_customer_report(spark, f"{base}/report"))
+    expected = rows_of(customer_report(star.sales, star.customers, AS_OF))
+    assert same_multiset(got, expected), diff(got, expected)
