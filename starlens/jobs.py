@@ -283,6 +283,10 @@ def product_segment_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return part_to_whole.product_segment_by_category(read_star(spark, folder), REPORT_DATE)
 
 
+def category_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return part_to_whole.category_mix_by_country(read_star(spark, folder))
+
+
 def part_to_whole_run(spark: SparkSession, folder: str) -> DataFrame:
     return runs.part_to_whole_run(read_star(spark, folder), WAREHOUSE_DB, folder=folder)
 
