@@ -76,7 +76,8 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", ["revenue_by_category", "report_customers", "report_products", "product_yoy",
                                   "top_products_per_category", "customer_segments", "kpi_report",
-                                  "sales_by_month_label", "csv_load_sales"])
+                                  "sales_by_month_label", "csv_load_sales", "category_mix_by_country",
+                                  "customer_cohort_retention", "order_value_bands"])
 def test_plans_stay_in_the_jvm(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
