@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.parts import dealt, part_bits, part_of
+from starlens.llm.parts import pack, part_bits, part_of, part_of_ids, unpack
 from starlens.llm.words import chunks, seeded, word_hashes
 
 # A word is frequent from 1 / 2**20 of all tokens, a pair is stored from 1 / 2**21: at most that many exist.
@@ -55,29 +55,22 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 _COUNTED = "part int, keys binary, counts binary"
 
 
-def _pack(keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> pd.DataFrame:
-    order = np.argsort(parts, kind="stable")
-    keys, counts = keys[order], counts[order].astype(np.uint32)
-    return pd.DataFrame([(p, keys[s].tobytes(), counts[s].tobytes()) for p, s in dealt(parts[order])],
-                        columns=["part", "keys", "counts"])
-
-
-def _unpack(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([np.frombuffer(b, np.uint64) for b in group["keys"]])
-    return _summed(keys, np.concatenate([np.frombuffer(b, np.uint32) for b in group.counts]).astype(np.int64))
+def _merged(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = unpack(group, keys=np.uint64, counts=np.uint32)
+    return _summed(keys, counts.astype(np.int64))
 
 
 def _count_words(bits: int):
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in chunks(batches):
             words, counts = np.unique(_tokens(part.text)[0], return_counts=True)
-            yield _pack(words, counts, part_of(words, bits))
+            yield pack(part_of(words, bits), keys=words, counts=counts.astype(np.uint32))
 
     return apply
 
 
 def _merge_words(group: pd.DataFrame) -> pd.DataFrame:
-    words, counts = _unpack(group)
+    words, counts = _merged(group)
     return pd.DataFrame({"part": [group.part.iloc[0]], "keys": [words.tobytes()], "counts": [counts.tobytes()],
                          "words": [len(words)], "tokens": [int(counts.sum())], "once": [int((counts == 1).sum())]})
 
@@ -116,7 +109,7 @@ def _count_pairs(frequent, bits: int):
             tokens, counts = _tokens(part.text)
             _, pairs = _pairs(_numbers(tokens, words), counts)
             pairs, times = np.unique(pairs[pairs >= 0].astype(np.uint64), return_counts=True)
-            yield _pack(pairs, times, part_of(seeded(pairs, 1), bits))
+            yield pack(part_of(seeded(pairs, 1), bits), keys=pairs, counts=times.astype(np.uint32))
 
     return apply
 
@@ -134,7 +127,7 @@ def _stored_count(level: np.ndarray, least: float) -> np.ndarray:
 
 def _store_pairs(least: float, bits: int):
     def apply(group: pd.DataFrame) -> pd.DataFrame:
-        pairs, counts = _unpack(group)
+        pairs, counts = _merged(group)
         pairs, counts = pairs[counts >= least], counts[counts >= least]
         levels = 1 + np.floor(np.log(counts / least) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
         marks = np.zeros(1 << (FILTER_BITS - bits), bool)
@@ -161,8 +154,8 @@ def pair_levels(marks: np.ndarray, pairs: np.ndarray, bits: int) -> np.ndarray:
     return levels
 
 
-_PARTIAL = "part int, keys binary, docs binary, tokens binary, known binary, base binary, score binary"
-_SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SUMS = {"docs": np.int64, "n_tokens": np.int64, "n_known": np.int64, "base_score": float, "score": float}
+_PACKED_SUMS = "part int, " + ", ".join(f"{name} binary" for name in _SUMS)
 
 
 def _score_frequent(frequent, pairs_filter, tokens_in_all: int, unseen: float, least: float, bits: int):
@@ -171,7 +164,7 @@ def _score_frequent(frequent, pairs_filter, tokens_in_all: int, unseen: float, l
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, word_counts, rest = frequent.value
         marks = np.frombuffer(pairs_filter.value, np.uint8)
-        for turn, part in enumerate(chunks(batches)):
+        for part in chunks(batches):
             tokens, counts = _tokens(part.text)
             numbers = _numbers(tokens, words)
             before, pairs = _pairs(numbers, counts)
@@ -187,50 +180,41 @@ def _score_frequent(frequent, pairs_filter, tokens_in_all: int, unseen: float, l
                 chance[both] += (1 - DISCOUNT) * _stored_count(levels, least) / word_counts[before[both]]
             starts = np.cumsum(counts) - counts
             docs = part.doc_id.to_numpy()
-            sums = (counts, np.add.reduceat(found.astype(np.int64), starts),
-                    np.add.reduceat(np.log10(count + 1), starts), np.add.reduceat(np.log10(chance), starts))
-            rare = np.flatnonzero(~found)
-            parts = part_of(tokens[rare], bits)
-            order = np.argsort(parts, kind="stable")     # by text within a part, which compresses well
-            keys, of = tokens[rare][order], np.repeat(docs, counts)[rare][order]
-            rows = [(turn % (1 << bits), None, docs.tobytes(), *[x.tobytes() for x in sums])]
-            rows += [(p, keys[s].tobytes(), of[s].tobytes(), None, None, None, None) for p, s in dealt(parts[order])]
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in _PARTIAL.split(", ")])
+            # These sums pass through the tasks for rare words, which deal all sums by document.
+            yield pack(part_of_ids(docs, bits), docs=docs, n_tokens=counts,
+                       n_known=np.add.reduceat(found.astype(np.int64), starts),
+                       base_score=np.add.reduceat(np.log10(count + 1), starts),
+                       score=np.add.reduceat(np.log10(chance), starts)).assign(keys=b"")
+            rare = pack(part_of(tokens[~found], bits), keys=tokens[~found], docs=np.repeat(docs, counts)[~found])
+            yield rare.assign(n_tokens=b"", n_known=b"", base_score=b"", score=b"")
 
     return apply
 
 
-def _score_rare(tokens_in_all: int, unseen: float):
-    def apply(key: tuple, texts: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        done = texts[texts["keys"].isna()]
-        for row in done.itertuples():
-            out.append(pd.DataFrame({
-                "doc_id": np.frombuffer(row.docs, np.int64), "n_tokens": np.frombuffer(row.tokens, np.int64),
-                "n_known": np.frombuffer(row.known, np.int64), "base_score": np.frombuffer(row.base, float),
-                "score": np.frombuffer(row.score, float)}))
-        asked = texts[texts["keys"].notna()]
-        if len(asked):
-            tokens = np.concatenate([np.frombuffer(b, np.uint64) for b in asked["keys"]])
-            docs = np.concatenate([np.frombuffer(b, np.int64) for b in asked.docs])
-            count = np.zeros(len(tokens))
-            if len(counted):
-                words = np.frombuffer(counted["keys"].iloc[0], np.uint64)
-                numbers = _numbers(tokens, words)
-                count[numbers >= 0] = np.frombuffer(counted.counts.iloc[0], np.int64)[numbers[numbers >= 0]]
-            chance = np.where(count > 0, (1 - unseen) * count / max(tokens_in_all, 1), unseen)
-            ids, at = np.unique(docs, return_inverse=True)
-            out.append(pd.DataFrame({
-                "doc_id": ids, "n_tokens": 0, "n_known": np.bincount(at, count > 0, len(ids)).astype(np.int64),
-                "base_score": np.bincount(at, np.log10(count + 1), len(ids)),
-                "score": np.bincount(at, np.log10(chance), len(ids))}))
-        if not out:
-            return pd.DataFrame([], columns=[c.split()[0] for c in _SUMS.split(", ")])
-        return pd.concat(out)
+def _score_rare(tokens_in_all: int, unseen: float, bits: int):
+    def apply(texts: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
+        done = texts["keys"].map(len) == 0
+        frequent = unpack(texts[done], **_SUMS)
+        tokens, docs = unpack(texts[~done], keys=np.uint64, docs=np.int64)
+        words, word_counts = unpack(counted, keys=np.uint64, counts=np.int64)
+        numbers = _numbers(tokens, words)
+        count = np.zeros(len(tokens))
+        count[numbers >= 0] = word_counts[numbers[numbers >= 0]]
+        chance = np.where(count > 0, (1 - unseen) * count / max(tokens_in_all, 1), unseen)
+        ids, at = np.unique(docs, return_inverse=True)
+        rare = (ids, np.zeros(len(ids), np.int64), np.bincount(at, count > 0, len(ids)).astype(np.int64),
+                np.bincount(at, np.log10(count + 1), len(ids)), np.bincount(at, np.log10(chance), len(ids)))
+        sums = {name: np.r_[a, b] for name, a, b in zip(_SUMS, frequent, rare)}
+        return pack(part_of_ids(sums["docs"], bits), **sums)
 
     return apply
 
 
+def _sum_by_document(group: pd.DataFrame) -> pd.DataFrame:
+    sums = pd.DataFrame(dict(zip(_SUMS, unpack(group, **_SUMS))))
+    return sums.groupby("docs").sum().rename_axis("doc_id").reset_index()
+
+
 def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every text with a model of the texts that are not held out.
 
@@ -271,11 +255,11 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     rest = 1 - (1 - DISCOUNT) * mass / np.maximum(known_counts, 1)
 
     frequent = spark.sparkContext.broadcast((known, known_counts, rest))
-    partial = texts.select("doc_id", "text").mapInPandas(
-        _score_frequent(frequent, spark.sparkContext.broadcast(bytes(marks)), total, unseen, least, bits), _PARTIAL)
-    sums = (partial.groupBy("part").cogroup(counted.select("part", "keys", "counts").groupBy("part"))
-            .applyInPandas(_score_rare(total, unseen), _SUMS))
-    scored = sums.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+    scoring = _score_frequent(frequent, spark.sparkContext.broadcast(bytes(marks)), total, unseen, least, bits)
+    partial = texts.select("doc_id", "text").mapInPandas(scoring, _PACKED_SUMS + ", keys binary")
+    scored = (partial.groupBy("part").cogroup(counted.select("part", "keys", "counts").groupBy("part"))
+              .applyInPandas(_score_rare(total, unseen, bits), _PACKED_SUMS).groupBy("part")
+              .applyInPandas(_sum_by_document, "doc_id long, n_tokens long, n_known long, base_score double, score double"))
     flags = texts.select(F.col("doc_id").alias("of"), "held_out")
     return scored.join(flags, F.col("doc_id") == F.col("of")).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),

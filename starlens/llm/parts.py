@@ -8,12 +8,11 @@ share of a task is set where it is for every other shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
+import pandas as pd
 from pyspark.sql import SparkSession
 
-from starlens.llm.words import runs
+from starlens.llm.words import runs, seeded
 
 MOST_BITS = 16
 
@@ -27,8 +26,20 @@ def part_of(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def dealt(parts: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each part with the positions of its items; equal parts stand together."""
-    if len(parts):
-        for start, end in zip(*runs(parts)):
-            yield int(parts[start]), slice(start, end)
+def part_of_ids(ids: np.ndarray, bits: int) -> np.ndarray:
+    """Parts for rows that are to meet by an integer id."""
+    return part_of(seeded(ids.astype(np.int64).view(np.uint64), 3), bits)
+
+
+def pack(parts: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
+    """A row per part with the bytes of its items; items of a part keep their order."""
+    order = np.argsort(parts, kind="stable")
+    parts = parts[order]
+    columns = {name: values[order] for name, values in columns.items()}
+    rows = [(parts[a], *[v[a:b].tobytes() for v in columns.values()]) for a, b in zip(*runs(parts))]
+    return pd.DataFrame(rows, columns=["part", *columns])
+
+
+def unpack(rows: pd.DataFrame, **types: type) -> list[np.ndarray]:
+    """The items of all rows together, one array per named column."""
+    return [np.frombuffer(b"".join(rows[name]), kind) for name, kind in types.items()]

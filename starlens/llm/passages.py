@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.parts import dealt, part_bits, part_of
+from starlens.llm.parts import pack, part_bits, part_of, part_of_ids, unpack
 from starlens.llm.words import chunks, runs, text_windows, word_hashes
 
 BITMAP_BITS = 28
@@ -44,8 +44,7 @@ def _short_hashes(length: int, bits: int):
             short = (hashes >> np.uint64(32 - bits)).astype(np.uint32)
             spare = np.r_[False, False, (short[2:] == short[1:-1]) & (short[1:-1] == short[:-2])] \
                 if len(short) > 2 else np.zeros(len(short), bool)
-            hashes, short = hashes[~spare], short[~spare]
-            yield pd.DataFrame([(g, short[s].tobytes()) for g, s in dealt(part_of(hashes, bits))], columns=["part", "hashes"])
+            yield pack(part_of(hashes[~spare], bits), hashes=short[~spare])
 
     return apply
 
@@ -53,7 +52,7 @@ def _short_hashes(length: int, bits: int):
 def _mark(bits: int):
     def apply(group: pd.DataFrame) -> pd.DataFrame:
         """The group's part of the bitmap, with a bit for every short hash that occurs repeatedly."""
-        values = np.sort(np.concatenate([np.frombuffer(b, np.uint32) for b in group.hashes]))
+        values = np.sort(unpack(group, hashes=np.uint32)[0])
         repeated = values[1:][values[1:] == values[:-1]]
         marks = np.zeros(1 << (BITMAP_BITS - bits), bool)
         marks[repeated >> np.uint32(32 - (BITMAP_BITS - bits))] = True
@@ -78,53 +77,53 @@ def repeated_windows(texts: DataFrame, length: int) -> bytes:
 
 
 _ASKED = "part int, hashes binary, docs binary, starts binary"
+_FOUND = "part int, docs binary, starts binary"
+
+
+def _later(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which windows are not in the smallest document of their hash; both arrays are sorted, by hash first."""
+    first = np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)]
+    return docs != docs[np.maximum.accumulate(np.where(first, np.arange(len(docs)), 0))]
 
 
 def _ask(length: int, bitmap, bits: int):
-    """Windows that may repeat, dealt by hash.  Part -1 has those already known to repeat."""
+    """Windows that may repeat, dealt by hash; those already known to repeat are dealt by document, without hash."""
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marks = np.frombuffer(bitmap.value, np.uint8)
         for part, hashes, text, start in _window_values(batches, length):
             at = (hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
             may = (marks[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
-            hashes, docs, start = hashes[may], part.doc_id.to_numpy()[text[may]], start[may]
-            order = np.lexsort((start, docs, hashes))
-            hashes, docs, start = hashes[order], docs[order], start[order].astype(np.uint32)
-            first = np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)]
-            smallest = docs[np.maximum.accumulate(np.where(first, np.arange(len(docs)), 0))]
-            known = docs != smallest
-            rows = [(-1, b"", docs[known].tobytes(), start[known].tobytes())] if known.any() else []
-            hashes, docs, start = hashes[~known], docs[~known], start[~known]
-            rows += [(g, hashes[s].tobytes(), docs[s].tobytes(), start[s].tobytes()) for g, s in dealt(part_of(hashes, bits))]
-            yield pd.DataFrame(rows, columns=["part", "hashes", "docs", "starts"])
+            hashes, docs, start = hashes[may], part.doc_id.to_numpy()[text[may]], start[may].astype(np.uint32)
+            order = np.lexsort((docs, hashes))
+            known = np.empty(len(docs), bool)
+            known[order] = _later(hashes[order], docs[order])
+            yield pack(part_of_ids(docs[known], bits), docs=docs[known], starts=start[known]).assign(hashes=b"")
+            asked = ~known
+            yield pack(part_of(hashes[asked], bits), hashes=hashes[asked], docs=docs[asked], starts=start[asked])
 
     return apply
 
 
-def _starts_by_doc(docs: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
-    order = np.argsort(docs, kind="stable")
-    docs, starts = docs[order], starts[order]
-    ends = runs(docs) if len(docs) else ((), ())
-    return pd.DataFrame([(docs[a], starts[a:b].tobytes()) for a, b in zip(*ends)], columns=["of", "starts"])
-
+def _answer(bits: int):
+    def apply(group: pd.DataFrame) -> pd.DataFrame:
+        """Windows of the group that a smaller document than their own also has, dealt by document."""
+        known = group.hashes.map(len) == 0
+        hashes, docs, starts = unpack(group[~known], hashes=np.uint64, docs=np.int64, starts=np.uint32)
+        order = np.lexsort((docs, hashes))
+        later = order[_later(hashes[order], docs[order])]
+        known_docs, known_starts = unpack(group[known], docs=np.int64, starts=np.uint32)
+        docs, starts = np.r_[docs[later], known_docs], np.r_[starts[later], known_starts]
+        return pack(part_of_ids(docs, bits), docs=docs, starts=starts)
 
-def _answer(group: pd.DataFrame) -> pd.DataFrame:
-    """Windows of the group that a smaller document than their own also has."""
-    hashes = np.concatenate([np.frombuffer(b, np.uint64) for b in group.hashes])
-    docs = np.concatenate([np.frombuffer(b, np.int64) for b in group.docs])
-    starts = np.concatenate([np.frombuffer(b, np.uint32) for b in group.starts])
-    order = np.lexsort((docs, hashes))
-    hashes, docs, starts = hashes[order], docs[order], starts[order]
-    first = np.r_[True, hashes[1:] != hashes[:-1]]
-    later = docs != docs[np.maximum.accumulate(np.where(first, np.arange(len(docs)), 0))]
-    return _starts_by_doc(docs[later], starts[later])
+    return apply
 
 
-def _known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for docs, starts in zip(batch.docs, batch.starts):
-            yield _starts_by_doc(np.frombuffer(docs, np.int64), np.frombuffer(starts, np.uint32))
+def _by_document(group: pd.DataFrame) -> pd.DataFrame:
+    docs, starts = unpack(group, docs=np.int64, starts=np.uint32)
+    order = np.lexsort((starts, docs))
+    docs, starts = docs[order], starts[order]
+    return pd.DataFrame([(docs[a], starts[a:b].tobytes()) for a, b in zip(*runs(docs))], columns=["of", "__starts"])
 
 
 def cut_words(text: bytes, starts: np.ndarray, length: int) -> tuple[bytes, int, int]:
@@ -159,19 +158,17 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     smallest document stays whole.  Null texts stay null and have no words.
     """
     spark = docs.sparkSession
+    bits = part_bits(spark)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     bitmap = spark.sparkContext.broadcast(repeated_windows(texts, length))
-    asked = texts.mapInPandas(_ask(length, bitmap, part_bits(spark)), _ASKED).checkpoint()
-    found = (asked.where("part >= 0").groupBy("part").applyInPandas(_answer, "of long, starts binary")
-             .unionByName(asked.where("part < 0").select("docs", "starts").mapInPandas(_known, "of long, starts binary")))
-    found = found.groupBy("of").agg(F.collect_list("starts").alias("__starts"))
+    found = (texts.mapInPandas(_ask(length, bitmap, bits), _ASKED)
+             .groupBy("part").applyInPandas(_answer(bits), _FOUND)
+             .groupBy("part").applyInPandas(_by_document, "of long, __starts binary"))
 
     @F.pandas_udf("text binary, n_words long, n_removed long")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, blobs in zip(texts, starts):
-            at = np.concatenate([np.frombuffer(b, np.uint32) for b in blobs]) if blobs is not None else np.empty(0)
-            rows.append(cut_words(text or b"", at.astype(np.int64), length))
+        rows = [cut_words(text or b"", np.frombuffer(at or b"", np.uint32).astype(np.int64), length)
+                for text, at in zip(texts, starts)]
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]

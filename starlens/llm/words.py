@@ -47,19 +47,18 @@ def chunks(batches: Iterable[pd.DataFrame], text: str = "text",
         texts = batch[text].map(lambda t: b"" if t is None else t)
         run = texts.map(len).cumsum().to_numpy() // limit
         batch = batch.assign(**{text: texts})
-        for start, end in zip(*_runs(run)):
+        for start, end in zip(*runs(run)):
             yield batch.iloc[start:end].reset_index(drop=True)
 
 
-def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end positions of runs of equal neighbours."""
+    if not len(values):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     cuts = np.flatnonzero(values[1:] != values[:-1]) + 1
     return np.r_[0, cuts], np.r_[cuts, len(values)]
 
 
-runs = _runs
-
-
 def word_hashes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts in order, and how many words each text has."""
     split = [t.split() for t in texts]
