@@ -64,17 +64,20 @@ def exploration_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_load_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted fact_sales lines; the rejected ones replace that table's quarantine."""
-    return warehouse.load_csv(read_feed(spark, folder), "fact_sales", quarantine_db=warehouse.QUARANTINE_DB)
+    return warehouse.load_csv(read_feed(spark, folder), "fact_sales", max_errors=None,
+                              quarantine_db=warehouse.QUARANTINE_DB)
 
 
 def csv_load_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted dim_customers lines; the rejected ones replace that table's quarantine."""
-    return warehouse.load_csv(read_feed(spark, folder), "dim_customers", quarantine_db=warehouse.QUARANTINE_DB)
+    return warehouse.load_csv(read_feed(spark, folder), "dim_customers", max_errors=None,
+                              quarantine_db=warehouse.QUARANTINE_DB)
 
 
 def csv_load_products(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted dim_products lines; the rejected ones replace that table's quarantine."""
-    return warehouse.load_csv(read_feed(spark, folder), "dim_products", quarantine_db=warehouse.QUARANTINE_DB)
+    return warehouse.load_csv(read_feed(spark, folder), "dim_products", max_errors=None,
+                              quarantine_db=warehouse.QUARANTINE_DB)
 
 
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,13 +263,13 @@ def category_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The customer report; also published as the view ``gold.report_customers`` over ``folder``."""
-    part_to_whole.publish_report_views(spark, WAREHOUSE_DB, REPORT_DATE, folder=folder)
+    part_to_whole.publish_report_view(spark, "report_customers", WAREHOUSE_DB, REPORT_DATE, folder=folder)
     return part_to_whole.report_customers(read_star(spark, folder), REPORT_DATE)
 
 
 def report_products(spark: SparkSession, folder: str) -> DataFrame:
     """The product report; also published as the view ``gold.report_products`` over ``folder``."""
-    part_to_whole.publish_report_views(spark, WAREHOUSE_DB, REPORT_DATE, folder=folder)
+    part_to_whole.publish_report_view(spark, "report_products", WAREHOUSE_DB, REPORT_DATE, folder=folder)
     return part_to_whole.report_products(read_star(spark, folder), REPORT_DATE)
 
 

@@ -1,13 +1,10 @@
 """Reusable DataFrame -> DataFrame building blocks of the analyses."""
 
 from starlens.operators.lookup import (
-    BROADCAST_ROW_LIMIT,
     Measure,
     aggregate_by_dimension,
     attach,
-    fits_broadcast,
     measure,
-    sized_broadcast,
 )
 from starlens.operators.ranking import global_ranks, rank_at_most, top_n
 from starlens.operators.reports import customer_report, product_report
@@ -15,13 +12,11 @@ from starlens.operators.shares import share_of_total
 from starlens.operators.trends import compare_periods, period_sales, period_start, running_sales
 
 __all__ = [
-    "BROADCAST_ROW_LIMIT",
     "Measure",
     "aggregate_by_dimension",
     "attach",
     "compare_periods",
     "customer_report",
-    "fits_broadcast",
     "global_ranks",
     "measure",
     "period_sales",
@@ -30,6 +25,5 @@ __all__ = [
     "rank_at_most",
     "running_sales",
     "share_of_total",
-    "sized_broadcast",
     "top_n",
 ]

@@ -1,15 +1,16 @@
 """Looking up dimension attributes for fact rows, and aggregating by them.
 
 The fact table is large and one key can hold a large share of its lines (a
-guest checkout account, a core catalogue).  Dimensions are far smaller but
-still grow with the business, so they are broadcast only after their rows
-and bytes have been measured against fixed limits.  Beyond the limits,
-additive measures are first reduced to one row per fact key (map-side
-combine), which makes the join a join of two dimension-sized relations
-whatever the skew.  Distinct counts
-per dimension member are also taken per fact key first; only distinct
-counts over groups that merge several keys need the lines themselves, in
-a shuffle join where adaptive execution splits skewed partitions.
+guest checkout account, a core catalogue).  Dimensions are far smaller but grow
+with the business.  Every lookup has one plan, whatever the sizes: the fact is
+first reduced to one row per key, and only those rows are joined to the
+dimension, so no key can skew that join.  Which join Spark runs is left to
+adaptive execution, which knows the real sizes.
+
+Distinct counts cannot be merged over keys.  For them each line is first
+tagged with its key if the dimension knows it (adaptive execution splits the
+partitions of hot keys), so that all unknown keys are one member; then lines
+are reduced per member and attributes attached.
 
 Semantics follow a left join from the fact: every fact line is matched to
 each dimension row with an equal, non-NULL key (a key on two dimension rows
@@ -24,39 +25,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest relation, in rows and in bytes after projection, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
 
 _DIM_KEY = "__dim_key"
 _FACT_KEY = "__fact_key"
-_ROW_OVERHEAD = 16
-
-
-def _width(field: T.StructField) -> Column:
-    """Bytes one value of ``field`` takes in a broadcast hash relation (upper bound for fixed types)."""
-    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        return F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + 8
-    return F.lit(8)
-
-
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
-                   byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows taking at most ``byte_limit`` bytes.
-
-    Both are measured on the data, not estimated: at most ``limit + 1`` rows
-    are read, so a large relation is not scanned in full.
-    """
-    row_bytes = sum((_width(f) for f in df.schema.fields), F.lit(_ROW_OVERHEAD))
-    rows, size = df.limit(limit + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
-    return rows <= limit and size <= byte_limit
-
-
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` hinted for broadcast if it is within the row and byte limits, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, limit) else df
+_KNOWN_KEY = "__known_key"
 
 
 def _is_column(c: Column, name: str) -> bool:
@@ -94,8 +66,11 @@ class Measure:
         return fn(c).alias(self.name)
 
     def merge(self, c: Column) -> Column:
-        """Combine per-key partial results of ``over_lines``."""
-        fn = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.sum}[self.kind]
+        """Combine per-key partial results of ``over_lines``.
+
+        A distinct count belongs to one key, so repeated dimension rows repeat it.
+        """
+        fn = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.sum, "count_distinct": F.max}[self.kind]
         return fn(c).alias(self.name)
 
 
@@ -104,8 +79,7 @@ def measure(name: str, kind: str, expr: Column | str) -> Measure:
 
 
 def attach(fact: DataFrame, dim: DataFrame, key: str,
-           attributes: Sequence[str] | Mapping[str, Column],
-           broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+           attributes: Sequence[str] | Mapping[str, Column]) -> DataFrame:
     """Left-join dimension attributes onto fact rows by ``key``.
 
     The fact's own ``key`` column is kept; ``attributes`` (names or
@@ -113,15 +87,13 @@ def attach(fact: DataFrame, dim: DataFrame, key: str,
     """
     attrs = _named(attributes)
     dims = dim.select(F.col(key).alias(_DIM_KEY), *[c.alias(n) for n, c in attrs.items()])
-    dims = sized_broadcast(dims, broadcast_limit)
     return fact.join(dims, fact[key] == dims[_DIM_KEY], "left").drop(_DIM_KEY)
 
 
 def aggregate_by_dimension(fact: DataFrame, dim: DataFrame, key: str,
                            attributes: Sequence[str] | Mapping[str, Column],
                            measures: Sequence[Measure],
-                           fact_groups: Sequence[str] | Mapping[str, Column] | None = None,
-                           broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                           fact_groups: Sequence[str] | Mapping[str, Column] | None = None) -> DataFrame:
     """Group fact lines by dimension attributes (and optional fact-side groups).
 
     ``attributes`` are names or expressions over ``dim``; naming ``key`` among
@@ -134,84 +106,20 @@ def aggregate_by_dimension(fact: DataFrame, dim: DataFrame, key: str,
     groups = _named(fact_groups)
     dims = dim.select(F.col(key).alias(_DIM_KEY), *[c.alias(n) for n, c in attrs.items()])
     inputs = {f"__m{i}": m.expr for i, m in enumerate(measures)}
-    group_cols = [*groups, *attrs]
-    additive = all(m.additive for m in measures)
-    keyed = key in attrs and _is_column(attrs[key], key)
-
-    if not additive and keyed:
-        return _distinct_by_member(fact, dims, key, attrs, groups, measures, inputs, broadcast_limit)
-
-    if fits_broadcast(dims, broadcast_limit):
-        # Small dimension: one map-side broadcast join, then a single aggregation.
-        lines = fact.select(F.col(key).alias(_FACT_KEY), *[c.alias(n) for n, c in groups.items()],
-                            *[c.alias(n) for n, c in inputs.items()])
-        joined = lines.join(F.broadcast(dims), lines[_FACT_KEY] == dims[_DIM_KEY], "left")
-        return joined.groupBy(*group_cols).agg(
-            *[m.over_lines(F.col(n)) for n, m in zip(inputs, measures)])
-
-    if additive:
-        # Large dimension: reduce the fact to one row per key first, so the join
-        # moves dimension-sized data and no key can skew it.
-        per_key = _per_key(fact, key, groups, measures, inputs)
-        joined = per_key.join(dims, per_key[_FACT_KEY] == dims[_DIM_KEY], "left")
-        return joined.groupBy(*group_cols).agg(
-            *[m.merge(F.col(n)) for n, m in zip(inputs, measures)])
-
-    # Large dimension, distinct counts over groups that merge several keys: a
-    # shuffle join of the lines; adaptive execution splits the partitions of hot keys.
     lines = fact.select(F.col(key).alias(_FACT_KEY), *[c.alias(n) for n, c in groups.items()],
                         *[c.alias(n) for n, c in inputs.items()])
-    joined = lines.join(dims, lines[_FACT_KEY] == dims[_DIM_KEY], "left")
-    return joined.groupBy(*group_cols).agg(
-        *[m.over_lines(F.col(n)) for n, m in zip(inputs, measures)])
-
-
-def _per_key(fact: DataFrame, key: str, groups: dict[str, Column], measures: Sequence[Measure],
-             inputs: dict[str, Column]) -> DataFrame:
-    """Every measure per fact key (and fact-side group), named by its input column."""
-    return fact.groupBy(F.col(key).alias(_FACT_KEY), *[c.alias(n) for n, c in groups.items()]).agg(
-        *[m.over_lines(c).alias(n) for (n, c), m in zip(inputs.items(), measures)])
-
-
-def _distinct_by_member(fact: DataFrame, dims: DataFrame, key: str, attrs: dict[str, Column],
-                        groups: dict[str, Column], measures: Sequence[Measure],
-                        inputs: dict[str, Column], broadcast_limit: int) -> DataFrame:
-    """Distinct counts per dimension member, computed per fact key before the lookup.
-
-    When the dimension key is a group column, each matched group holds the
-    lines of exactly one fact key, so every measure (distinct counts
-    included) can be taken per fact key on narrow rows and then attached to
-    the member: sums add up over repeated dimension rows, distinct counts,
-    minima and maxima carry over.  Only the unknown member merges several
-    keys; its lines (NULL keys and keys missing from the dimension) are
-    aggregated on their own.
-    """
-    group_cols = [*groups, *attrs]
-    per_key = _per_key(fact, key, groups, measures, inputs)
-    known = dims.select(_DIM_KEY).where(F.col(_DIM_KEY).isNotNull()).distinct()
-    small = fits_broadcast(dims, broadcast_limit)
-
-    joined = per_key.join(F.broadcast(dims) if small else dims, per_key[_FACT_KEY] == dims[_DIM_KEY])
-    matched = joined.groupBy(*group_cols).agg(*[
-        (F.max(F.col(n)) if m.kind == "count_distinct" else m.merge(F.col(n))).alias(m.name)
-        for n, m in zip(inputs, measures)])
-
-    # Lines whose key is NULL or has no dimension row.
-    lines = fact.select(F.col(key).alias("__line_key"), *[c.alias(n) for n, c in groups.items()],
-                        *[c.alias(n) for n, c in inputs.items()])
-    if small:
-        # A map-side anti join against the dimension's keys keeps both kinds.
-        orphans = lines.join(F.broadcast(known), lines["__line_key"] == known[_DIM_KEY], "left_anti")
-    else:
-        # Find the few unknown keys on distinct keys, then pick their lines with
-        # a semi join (null-safe, so NULL keys are kept too).
-        fact_keys = fact.select(F.col(key).alias(_FACT_KEY)).distinct()
-        unknown_keys = fact_keys.join(known, fact_keys[_FACT_KEY] == known[_DIM_KEY], "left_anti")
-        unknown_keys = sized_broadcast(unknown_keys, broadcast_limit)
-        orphans = lines.join(unknown_keys, lines["__line_key"].eqNullSafe(unknown_keys[_FACT_KEY]), "left_semi")
-    unknown = orphans.groupBy(*groups).agg(F.count(F.lit(1)).alias("__lines"),
-                                           *[m.over_lines(F.col(n)) for n, m in zip(inputs, measures)])
-    # Without fact-side groups the aggregate yields one row even for no lines.
-    no_member = [F.lit(None).cast(dims.schema[a].dataType).alias(a) for a in attrs]
-    unknown = unknown.where(F.col("__lines") > 0).select(*groups, *no_member, *[m.name for m in measures])
-    return matched.unionByName(unknown)
+    additive = all(m.additive for m in measures)
+
+    if not additive and not (key in attrs and _is_column(attrs[key], key)):
+        # Distinct counts over groups that merge several keys need the lines themselves.
+        joined = lines.join(dims, lines[_FACT_KEY] == dims[_DIM_KEY], "left")
+        return joined.groupBy(*groups, *attrs).agg(*[m.over_lines(F.col(n)) for n, m in zip(inputs, measures)])
+
+    if not additive:
+        known = dim.where(F.col(key).isNotNull()).select(F.col(key).alias(_KNOWN_KEY)).distinct()
+        tagged = lines.join(known, lines[_FACT_KEY] == known[_KNOWN_KEY], "left")
+        lines = tagged.drop(_FACT_KEY).withColumnRenamed(_KNOWN_KEY, _FACT_KEY)
+    per_key = lines.groupBy(_FACT_KEY, *groups).agg(
+        *[m.over_lines(F.col(n)).alias(n) for n, m in zip(inputs, measures)])
+    joined = per_key.join(dims, per_key[_FACT_KEY] == dims[_DIM_KEY], "left")
+    return joined.groupBy(*groups, *attrs).agg(*[m.merge(F.col(n)) for n, m in zip(inputs, measures)])

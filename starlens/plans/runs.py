@@ -42,16 +42,14 @@ def exploration_run(star: Star, db: str = "gold", results_db: str = RESULTS_DB)
     (empty if it does not exist yet), the other steps read ``star``.
     """
     spark = star.sales.sparkSession
-    steps: dict[str, Callable[[], DataFrame]] = {}
-    if spark.catalog.databaseExists(db):
-        steps["table_inventory"] = lambda: warehouse.table_inventory(spark, db)
-    steps.update({
+    steps: dict[str, Callable[[], DataFrame]] = {
+        "table_inventory": lambda: warehouse.table_inventory(spark, db),
         "column_profile": lambda: warehouse.column_profile(star),
         "distinct_countries": lambda: exploration.distinct_countries(star),
         "product_hierarchy": lambda: exploration.product_hierarchy(star),
         "order_date_range": lambda: exploration.order_date_range(star),
         "customer_age_range": lambda: exploration.customer_age_range(star),
-    })
+    }
     return run_steps(spark, steps, results_db, "exploration_")
 
 

@@ -1,8 +1,10 @@
 """Building and checking the warehouse: CSV loads, full refreshes, views and profiles.
 
 Tables live in a catalog namespace (``gold`` by default).  Every load is a
-full refresh: the input is validated first and only then replaces the
-table's contents, so a failed validation leaves the previous table intact.
+full refresh: the input is validated, written in full beside the table's
+files, and only then takes their place by a change in the catalog.  A load that
+fails at any point leaves the previous table intact, and files of earlier
+contents are never deleted here.
 Rejected feed lines go to one quarantine table per loaded table in a
 separate namespace, so that the warehouse namespace holds only the star and
 its report views.
@@ -10,7 +12,8 @@ its report views.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,33 +46,66 @@ def ensure_database(spark: SparkSession, db: str, location: str | None = None) -
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
 
 
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+_WIDENS = {"tinyint": 1, "smallint": 2, "int": 3, "bigint": 4}
 
 
-def refresh_table(df: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
-    """Replace the contents of catalog table ``table`` with ``df``; return the table.
+def _fits(given: T.DataType, declared: T.DataType) -> bool:
+    """True when every value of the given type is a value of the declared one."""
+    given, declared = given.simpleString(), declared.simpleString()
+    return given == declared or _WIDENS.get(given, 9) < _WIDENS.get(declared, 0)
+
 
-    With ``schema`` the input must provide every declared column (checked
-    before anything is removed) and the table is created with that schema if
-    missing.  Running twice with the same input leaves one copy of the rows.
+def stage_table(df: DataFrame, table: str, schema: T.StructType | None = None) -> str:
+    """Check ``df`` for ``table`` and write it to a new folder beside the table's files; return the folder.
+
+    With ``schema`` every declared column must be there with a type that fits
+    the declared one.  The table itself is not touched.
     """
     spark = df.sparkSession
     if schema is not None:
-        missing = [f.name for f in schema.fields if f.name not in df.columns]
+        given = {f.name: f.dataType for f in df.schema.fields}
+        missing = [f.name for f in schema.fields if f.name not in given]
         if missing:
             raise LoadError(f"input for {table} lacks columns {missing}; table left unchanged")
+        wrong = [f"{f.name} is {given[f.name].simpleString()}, not {f.dataType.simpleString()}"
+                 for f in schema.fields if not _fits(given[f.name], f.dataType)]
+        if wrong:
+            raise LoadError(f"input for {table} has other types: {', '.join(wrong)}; table left unchanged")
         df = conform(df, schema)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet")
-        existing = spark.table(table).schema
-        if [(f.name, f.dataType) for f in existing.fields] != [(f.name, f.dataType) for f in schema.fields]:
+        if spark.catalog.tableExists(table) and _columns(spark.table(table).schema) != _columns(schema):
             raise LoadError(f"{table} exists with another schema; table left unchanged")
-        df.write.insertInto(table, overwrite=True)
-    else:
-        df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    db, _, name = table.rpartition(".")
+    location = spark.catalog.getDatabase(db or spark.catalog.currentDatabase()).locationUri
+    folder = f"{location}/{name}-{uuid4().hex}"
+    df.write.parquet(folder)
+    return folder
+
+
+def _columns(schema: T.StructType) -> list[tuple[str, T.DataType]]:
+    return [(f.name, f.dataType) for f in schema.fields]
+
+
+def switch_table(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """Let catalog table ``table`` show the contents of a folder that ``stage_table`` wrote."""
+    if spark.catalog.tableExists(table):
+        if _columns(spark.table(table).schema) == _columns(spark.read.parquet(folder).schema):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(table)
+            return spark.table(table)
+        spark.sql(f"DROP TABLE {table}")     # its files stay: tables made here only point to them
+    spark.catalog.createTable(table, path=folder, source="parquet")
     return spark.table(table)
 
 
+def refresh_table(df: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
+    """Replace the contents of catalog table ``table`` with ``df``; return the table.
+
+    The new rows are complete before the table changes.  Running twice with the
+    same input leaves one copy of the rows.
+    """
+    return switch_table(df.sparkSession, table, stage_table(df, table, schema))
+
+
 def publish_view(spark: SparkSession, name: str, sql: str) -> None:
     """Create or replace the persistent view ``name`` defined by ``sql``."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
@@ -87,15 +123,18 @@ def write_star(star: Star, db: str = "gold") -> None:
 # Loading the CSV feed
 
 
-def load_csv(feed: DataFrame, table: str, max_errors: int | None = None,
+def load_csv(feed: DataFrame, table: str, max_errors: int | None = 10,
              quarantine_db: str | None = None) -> DataFrame:
     """Typed rows of ``table`` parsed from the feed, with ``source_file`` and ``line_number``.
 
     With ``max_errors``, raise ``LoadError`` if any file has more rejected
     lines than that; ``None`` allows any number.  With ``quarantine_db``
     the rejected lines replace the table's quarantine in that namespace.
+    Lines are parsed once; what is read again comes from a checkpoint.
     """
     classified = csv_feed.classify(feed, table)
+    if max_errors is not None or quarantine_db is not None:
+        classified = classified.checkpoint()
     if max_errors is not None:
         check_reject_limit(classified, max_errors)
     if quarantine_db is not None:
@@ -105,11 +144,13 @@ def load_csv(feed: DataFrame, table: str, max_errors: int | None = None,
 
 def check_reject_limit(classified: DataFrame, max_errors: int) -> None:
     """Raise ``LoadError`` naming the files with more than ``max_errors`` rejects."""
-    over = (csv_feed.rejects_per_file(classified).where(F.col("rejects") > max_errors)
-            .orderBy("source_file").limit(10).collect())
-    if over:
-        files = ", ".join(f"{r.source_file} ({r.rejects})" for r in over)
-        raise LoadError(f"files over the limit of {max_errors} rejected lines: {files}")
+    over = csv_feed.rejects_per_file(classified).where(F.col("rejects") > max_errors)
+    first = over.orderBy("source_file").limit(10).collect()
+    if first:
+        files = ", ".join(f"{r.source_file} ({r.rejects})" for r in first)
+        more = over.count() - len(first)
+        raise LoadError(f"files over the limit of {max_errors} rejected lines: {files}"
+                        + (f" and {more} more" if more else ""))
 
 
 def load_rejects(feed: DataFrame) -> dict[str, DataFrame]:
@@ -150,32 +191,28 @@ def warehouse_build(feed: DataFrame, db: str = "gold", max_errors: int | None =
                     quarantine_db: str = QUARANTINE_DB) -> DataFrame:
     """Load the three star tables from the feed, quarantine bad lines, report per table.
 
-    Each table's lines are parsed once and kept (memory, spilling to disk)
-    while they are checked, quarantined and loaded.  All three tables are
-    checked against ``max_errors`` before any is replaced.  The report is
+    Each table's lines are parsed once into a checkpoint, from which they are
+    checked, quarantined and loaded.  All three tables are checked against
+    ``max_errors`` and written in full before any is replaced.  The report is
     read back from what was written: one row per table with files, lines
     read, rows loaded and rows rejected.
     """
     spark = feed.sparkSession
-    classified = {t: csv_feed.classify(feed, t).persist(StorageLevel.MEMORY_AND_DISK)
-                  for t in csv_feed.FILE_PREFIX}
-    try:
-        if max_errors is not None:
-            for df in classified.values():
-                check_reject_limit(df, max_errors)
-        quarantined = quarantine({t: csv_feed.rejected(df, t) for t, df in classified.items()}, quarantine_db)
-        ensure_database(spark, db)
-        for table, df in classified.items():
-            rows = csv_feed.accepted(df, table).drop("source_file", "line_number")
-            refresh_table(rows, f"{db}.{table}", schemas.STAR[table])
-    finally:
+    classified = {t: csv_feed.classify(feed, t).checkpoint() for t in csv_feed.FILE_PREFIX}
+    if max_errors is not None:
         for df in classified.values():
-            df.unpersist()
-
-    read = (feed.where(F.col("line_number") != 1)
-            .select(_table_of_file("source_file").alias("table_name"), "source_file")
+            check_reject_limit(df, max_errors)
+    ensure_database(spark, db)
+    staged = {t: stage_table(csv_feed.accepted(df, t).drop("source_file", "line_number"), f"{db}.{t}", schemas.STAR[t])
+              for t, df in classified.items()}
+    quarantined = quarantine({t: csv_feed.rejected(df, t) for t, df in classified.items()}, quarantine_db)
+    for table, folder in staged.items():
+        switch_table(spark, f"{db}.{table}", folder)
+
+    # A file that has only a header line is a file too.
+    read = (feed.select(_table_of_file("source_file").alias("table_name"), "source_file", "line_number")
             .groupBy("table_name").agg(F.count_distinct("source_file").alias("files"),
-                                       F.count(F.lit(1)).alias("lines_read")))
+                                       F.count_if(F.col("line_number") != 1).alias("lines_read")))
     rejected = quarantined.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_rejected"))
     loaded = [spark.table(f"{db}.{t}").agg(F.count(F.lit(1)).alias("rows_loaded"))
               .select(F.lit(t).alias("table_name"), "rows_loaded") for t in csv_feed.FILE_PREFIX]
@@ -208,9 +245,10 @@ FACT_SALES_REFRESH_SQL = "SELECT * FROM fact_sales"
 
 
 def table_inventory(spark: SparkSession, db: str = "gold") -> DataFrame:
-    """Tables and views of namespace ``db`` with their type and current row count."""
+    """Tables and views of namespace ``db`` with their type and current row count; none if it does not exist."""
     catalog = spark.catalog.currentCatalog()
-    objects = [t for t in spark.catalog.listTables(db) if not t.isTemporary]
+    known = spark.catalog.databaseExists(db)
+    objects = [t for t in spark.catalog.listTables(db) if not t.isTemporary] if known else []
     if not objects:
         schema = "table_catalog string, table_schema string, table_name string, table_type string, row_count bigint"
         return spark.createDataFrame([], schema)
@@ -226,13 +264,14 @@ def table_inventory(spark: SparkSession, db: str = "gold") -> DataFrame:
 
 
 def column_profile(star: Star) -> DataFrame:
-    """One row per column of the three star tables: declared type, length, nulls, longest text.
+    """One row per column of the three star tables: stored type, declared length, nulls, longest text.
 
     Each table is scanned once; the per-column results are reshaped into rows.
     """
     out = None
     for table, df in star.tables().items():
         schema = schemas.STAR[table]
+        stored = star.stored_types(table)
         aggs = []
         for f in schema.fields:
             aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n_{f.name}"))
@@ -243,7 +282,7 @@ def column_profile(star: Star) -> DataFrame:
             F.lit(table).alias("table_name"),
             F.lit(f.name).alias("column_name"),
             F.lit(i + 1).alias("ordinal_position"),
-            F.lit(df.schema[f.name].dataType.simpleString()).alias("data_type"),
+            F.lit(stored[f.name].simpleString()).alias("data_type"),
             F.lit("YES").alias("is_nullable"),
             F.lit(schemas.max_length(f)).cast("int").alias("character_maximum_length"),
             F.col(f"n_{f.name}").alias("null_count"),
@@ -384,7 +423,8 @@ LOAD_REJECTS_SQL = "\nUNION ALL\n".join(
     f"WHERE reason IS NOT NULL" for t in csv_feed.FILE_PREFIX)
 
 WAREHOUSE_BUILD_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, COUNT(DISTINCT source_file) AS files, COUNT(*) AS lines_read, "
+    f"SELECT '{t}' AS table_name, (SELECT COUNT(DISTINCT source_file) FROM load_lines "
+    f"WHERE starts_with(source_file, '{t}_')) AS files, COUNT(*) AS lines_read, "
     f"COUNT(*) FILTER (WHERE reason IS NULL) AS rows_loaded, "
     f"COUNT(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected FROM ({_duck_classified(t)})"
     for t in csv_feed.FILE_PREFIX)

@@ -109,30 +109,29 @@ def _same(a, b):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
-def test_large_dimension_paths_give_the_same_answers(spark, folder):
-    from starlens.operators import aggregate_by_dimension, customer_report, measure, product_report
+def test_published_reports_equal_the_dataframe_reports(spark, folder):
+    from starlens.plans import part_to_whole
 
     star = read_star(spark, data_dir(folder))
-    as_of = jobs.REPORT_DATE
-    _same(customer_report(star.sales, star.customers, as_of, broadcast_limit=0),
-          customer_report(star.sales, star.customers, as_of))
-    _same(product_report(star.sales, star.products, as_of, broadcast_limit=0),
-          product_report(star.sales, star.products, as_of))
-    sums = [measure("s", "sum", "sales_amount"), measure("q", "count", "quantity"),
-            measure("first", "min", "order_date")]
-    _same(aggregate_by_dimension(star.sales, star.products, "product_key", ["category"], sums, broadcast_limit=0),
-          aggregate_by_dimension(star.sales, star.products, "product_key", ["category"], sums))
-    distinct = [measure("orders", "count_distinct", "order_number")]
-    _same(aggregate_by_dimension(star.sales, star.customers, "customer_key", ["country"], distinct,
-                                 broadcast_limit=0),
-          aggregate_by_dimension(star.sales, star.customers, "customer_key", ["country"], distinct))
-
-
-def test_broadcast_check_measures_rows_and_bytes(spark):
-    from starlens.operators import fits_broadcast
-
-    df = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k long, s string")
-    assert fits_broadcast(df, limit=50)
-    assert not fits_broadcast(df, limit=49)
-    assert not fits_broadcast(df, limit=50, byte_limit=50 * 100)
-    assert fits_broadcast(df.limit(0))
+    for name, report in (("report_customers", part_to_whole.report_customers),
+                         ("report_products", part_to_whole.report_products)):
+        view = part_to_whole.publish_report_view(spark, name, "view_check", folder=data_dir(folder))
+        _same(view, report(star).select(*view.columns))
+
+
+def test_building_a_lookup_runs_no_job_and_reads_the_fact_once(spark):
+    from starlens.operators import customer_report
+
+    star = read_star(spark, data_dir("sf0.001"))
+    sales, customers = star.sales, star.customers
+    spark.sparkContext.setJobGroup("lookup", "building a report")
+    report = customer_report(sales, customers, jobs.REPORT_DATE)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("lookup")
+    scans = [line for line in _plan(report).splitlines() if "Location" in line and "fact_sales.parquet" in line]
+    assert len(scans) == 1
+
+
+def test_only_used_tables_are_opened(spark, tmp_path):
+    star = read_star(spark, data_dir("sf0.001"))
+    star.customers.limit(5).write.parquet(str(tmp_path / "dim_customers.parquet"))
+    assert jobs.distinct_countries(spark, str(tmp_path)).count() > 0

@@ -168,3 +168,54 @@ def test_loads_quarantine_their_own_rejects(spark):
     assert warehouse.load_csv(lines, "fact_sales", quarantine_db="quarantine_check").count() == 1
     stored = spark.table(warehouse.quarantine_table("fact_sales", "quarantine_check")).collect()
     assert [(r.line_number, r.bad_column) for r in stored] == [(3, "order_date")]
+
+
+def test_failed_refreshes_leave_the_table_as_it_was(spark):
+    sales = spark.createDataFrame([("SO1", 1, 1, None, None, None, 5, 1, 5)], schemas.SALES)
+    warehouse.fact_sales_refresh(sales, db="refresh_fail", runs=1)
+    table = "refresh_fail.fact_sales"
+    with pytest.raises(warehouse.LoadError, match="other types"):
+        warehouse.refresh_table(sales.withColumn("price", F.lit("five")), table, schemas.SALES)
+    broken = sales.withColumn("price", F.raise_error(F.lit("disk full")).cast("int"))
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.refresh_table(broken, table, schemas.SALES)
+    assert spark.table(table).count() == 1
+
+
+def test_warehouse_keeps_all_tables_if_one_file_is_too_dirty(spark):
+    warehouse.warehouse_build(feed(spark, ["SO1,1,2,2024-01-01,,2024-01-08,5,1,5"]), db="guarded", quarantine_db="guarded_q")
+    with pytest.raises(warehouse.LoadError, match="over the limit"):
+        warehouse.warehouse_build(feed(spark, ["bad"] * 11), db="guarded", quarantine_db="guarded_q")
+    assert spark.table("guarded.fact_sales").count() == 1
+
+
+def test_a_file_with_only_a_header_counts_as_a_file(spark):
+    out = warehouse.warehouse_build(feed(spark, []), db="header_only", quarantine_db="header_only_q")
+    assert {r.table_name: (r.files, r.lines_read) for r in out.collect()}["fact_sales"] == (1, 0)
+
+
+def test_column_profile_reports_the_stored_type(spark):
+    empty = make_star(spark)
+    star = Star(empty.sales.withColumn("price", F.col("price").cast("bigint")), empty.customers, empty.products)
+    types = {(r.table_name, r.column_name): r.data_type for r in warehouse.column_profile(star).collect()}
+    assert types["fact_sales", "price"] == "bigint"
+
+
+def test_exploration_run_has_six_steps_without_a_warehouse(spark):
+    from starlens.plans import runs
+
+    out = runs.exploration_run(make_star(spark), db="never_built", results_db="exploration_check").collect()
+    assert len(out) == 6 and {r.step: r.row_count for r in out}["table_inventory"] == 0
+
+
+def test_segments_by_hand(spark):
+    costs = [0, 99, 100, 500, 501, 1000, 1001, None]
+    star = make_star(spark, products=[{"product_key": k, "cost": c} for k, c in enumerate(costs)])
+    assert {r.cost_range: r.total_products for r in performance.product_cost_segments(star).collect()} == {
+        "Below 100": 2, "100-500": 2, "500-1000": 2, "Above 1000": 2}
+    lines = [(1, "2023-01-31", 5001), (1, "2024-01-01", 0), (2, "2023-01-01", 5000), (2, "2024-01-01", 0),
+             (3, "2023-02-01", 9000), (3, "2024-01-31", 0), (4, None, 9000), (9, "2024-01-01", 1)]
+    star = make_star(spark, customers=[{"customer_key": k} for k in (1, 2, 3, 4)], sales=[
+        {"customer_key": k, "order_date": d and D(d), "sales_amount": a} for k, d, a in lines])
+    assert {r.customer_segment: r.total_customers for r in performance.customer_segments(star).collect()} == {
+        "VIP": 1, "Regular": 1, "New": 2}
