@@ -46,9 +46,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, grade: str = "quality", samp
     return fit_on_labels(docs, labels, grade, writing_style, WIDTH, sample, penalty=1e-5)
 
 
-def with_quality(docs: DataFrame, model: OrdinalModel, threshold: float = 0.5) -> DataFrame:
+def with_quality(docs: DataFrame, model: OrdinalModel, threshold: float = 0.1) -> DataFrame:
     """``docs`` with ``quality`` (expected grade), ``p_good`` (chance of more than the lowest grade) and ``keep``.
 
+    A document goes only if it is of the lowest grade with a chance above 90 per cent.
     With a single known grade nothing is told apart and every document is kept.
     """
     score = model.score("text")
