@@ -45,10 +45,8 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def encoded_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document of the mix, checked by decoding them again."""
-    pairs = byte_pairs.BytePairs(spark, rank_file())
-    ids = docs.select("doc_id", "source", F.col("text").cast("binary").alias("bytes"), pairs.encode("text").alias("ids"))
-    return ids.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"),
-                      (pairs.decode("ids") == F.coalesce("bytes", F.lit(b""))).alias("exact"))
+    encoded = byte_pairs.encode_documents(docs, rank_file(), ("doc_id", "source"))
+    return encoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), "exact")
 
 
 STAGES = [

@@ -16,8 +16,11 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starlens.llm.words import chunks
 
 # The split pattern that byte-level vocabularies of this family are defined with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,33 +57,26 @@ def encode_text(tokenizer: tiktoken.Encoding, text: str | None) -> np.ndarray:
     return np.concatenate(parts).astype(np.int32)
 
 
-class BytePairs:
-    """Column functions that encode text to ids and decode ids to bytes.
+def encode_documents(docs: DataFrame, rank_file: str, keep: tuple[str, ...] = ("doc_id",),
+                     pattern: str = PATTERN) -> DataFrame:
+    """Token ids of every ``text`` of ``docs`` and the bytes they decode to.
 
-    The rank file is read where the object is made and sent to the tasks
-    (under 1 MB for 50,000 tokens), so that executors need no copy of it.
+    The result has the ``keep`` columns, ``ids`` (``array<int>``, empty for null and
+    empty texts), ``decoded`` (``binary``) and ``exact`` (whether those are the text's bytes).  The rank file is read here and sent to
+    the tasks (under 1 MB for 50,000 tokens), so that executors need no copy of it.
     """
-
-    def __init__(self, spark: SparkSession, rank_file: str, pattern: str = PATTERN):
-        with open(rank_file, "rb") as f:
-            ranks = spark.sparkContext.broadcast(f.read())
-
-        @F.pandas_udf("array<int>")
-        def encode(texts: pd.Series) -> pd.Series:
-            tokenizer = encoding(ranks.value, pattern)
-            return pd.Series([encode_text(tokenizer, t) for t in texts])
-
-        @F.pandas_udf("binary")
-        def decode(ids: pd.Series) -> pd.Series:
-            tokenizer = encoding(ranks.value, pattern)
-            return pd.Series([None if x is None else tokenizer.decode_bytes(x.tolist()) for x in ids])
-
-        self._encode, self._decode = encode, decode
-
-    def encode(self, text: Column | str) -> Column:
-        """Ids of the text as ``array<int>``; an empty array for null."""
-        return self._encode(text)
-
-    def decode(self, ids: Column | str) -> Column:
-        """The bytes that the ids stand for; null for null."""
-        return self._decode(ids)
+    with open(rank_file, "rb") as f:
+        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    kept = docs.select(*keep)
+    schema = T.StructType([*kept.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.BinaryType()), T.StructField("exact", T.BooleanType())])
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = encoding(ranks.value, pattern)
+        for part in chunks(batches, "__text"):
+            ids = [encode_text(tokenizer, t.decode(errors="replace")) for t in part["__text"]]
+            decoded = [tokenizer.decode_bytes(i.tolist()) for i in ids]
+            exact = [a == b for a, b in zip(decoded, part["__text"])]
+            yield part.drop(columns="__text").assign(ids=ids, decoded=decoded, exact=exact)
+
+    return docs.select(*keep, F.col("text").cast("binary").alias("__text")).mapInPandas(apply, schema)

@@ -61,11 +61,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    pairs = byte_pairs.BytePairs(spark, rank_file())
-    ids = read(spark, folder, "documents").select("doc_id", pairs.encode("text").alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256)
-                      .alias("ids_sha256"), F.sha2(pairs.decode("ids"), 256).alias("decoded_sha256"))
+    encoded = byte_pairs.encode_documents(read(spark, folder, "documents"), rank_file())
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256)
+                          .alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Text bytes whose words are held as arrays at a time.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)

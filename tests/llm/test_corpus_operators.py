@@ -162,14 +162,13 @@ def test_conversations_read_back_exactly(spark):
 
 
 def test_byte_pairs_round_trip_and_match_whole_text_encoding(spark):
-    pairs = byte_pairs.BytePairs(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     texts = made_up_texts(7) + ["long text it's 12  \n " * 20_000, "<|endoftext|>"]
-    ids = corpus(spark, texts).select("doc_id", pairs.encode("text").alias("ids"))
-    rows = ids.select("doc_id", "ids", pairs.decode("ids").alias("bytes")).orderBy("doc_id").collect()
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = byte_pairs.encode_documents(corpus(spark, texts), rank_file).orderBy("doc_id").collect()
+    with open(rank_file, "rb") as f:
         whole = byte_pairs.encoding(f.read())
     for text, row in zip(texts, rows):
-        assert row.ids == whole.encode_ordinary(text or "") and bytes(row.bytes).decode() == (text or "")
+        assert row.ids == whole.encode_ordinary(text or "") and row.exact and bytes(row.decoded).decode() == (text or "")
 
 
 def test_embedding_links_equal_all_pairs(spark):
