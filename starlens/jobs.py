@@ -243,6 +243,10 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return performance.customer_segments(read_star(spark, folder))
 
 
+def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return performance.repeat_purchase_interval(read_star(spark, folder))
+
+
 def performance_run(spark: SparkSession, folder: str) -> DataFrame:
     return runs.performance_run(read_star(spark, folder))
 

@@ -219,3 +219,12 @@ def test_segments_by_hand(spark):
         {"customer_key": k, "order_date": d and D(d), "sales_amount": a} for k, d, a in lines])
     assert {r.customer_segment: r.total_customers for r in performance.customer_segments(star).collect()} == {
         "VIP": 1, "Regular": 1, "New": 2}
+
+
+def test_repeat_purchase_intervals_by_hand(spark):
+    lines = [(1, "a", "2024-01-31"), (1, "a", "2024-03-01"), (1, "b", "2024-02-01"), (1, "c", "2024-02-02"),
+             (1, "d", "2025-02-01"), (1, "e", None), (2, "f", "2024-01-01"), (9, "g", "2024-01-01"), (9, "h", "2024-09-01")]
+    star = make_star(spark, customers=[{"customer_key": k} for k in (1, 1, 2)], sales=[
+        {"customer_key": k, "order_number": o, "order_date": d and D(d), "sales_amount": 1} for k, o, d in lines])
+    # Customer 1 has intervals of 1, 0 and 12 months; customer 2 has one order; customer 9 is unknown.
+    assert [tuple(r) for r in performance.repeat_purchase_interval(star).collect()] == [("Regular", 1, 3, 0.5, 1.0, 6.5)]
