@@ -7,8 +7,11 @@
 2. Equal sets are one class; only one document of each goes on.
 3. Signatures are cut into bands; classes that agree in a band are candidates.
    Each is tied to the smallest of its band, never to every other.
-4. Classes that hang together by candidate ties meet in one task, where the full
-   shingle sets decide which are linked, and a search over the links forms groups.
+4. Classes that hang together by candidate ties are dealt over cells of bounded
+   size.  One task per cell decides by full shingle sets which are linked, and
+   connected components of the links are the groups.
+5. Ties too large for two cells get a second pass: documents that share a band
+   with another group meet all such documents of it, again cell by cell.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.components import connected_components
@@ -27,6 +30,9 @@ from starlens.llm.words import chunks, mix, runs, seeded, window_hashes, word_ha
 BANDS = 40
 ROWS = 6
 
+# Shingles of the documents dealt to one cell, about 100 MB while they are compared.
+CELL_SHINGLES = 2_000_000
+
 _BLOCK = 1 << 15   # shingles ranked at a time
 
 
@@ -131,15 +137,15 @@ def _link(shingles: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _verify(length: int, percent: int):
     def groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """Ids and shingle sets of each run of rows with the same candidate group."""
-        group, ids, sets = None, [], []
+        """Ids and shingle sets of each run of rows with the same cell."""
+        cell, ids, sets = None, [], []
         for part in chunks(batches):
             found = list(shingle_sets(list(part.text), length))
-            for start, end in zip(*runs(part.candidates.to_numpy())):
-                if part.candidates[start] != group:
+            for start, end in zip(*runs(part.cell.to_numpy())):
+                if part.cell[start] != cell:
                     if ids:
                         yield np.array(ids), sets
-                    group, ids, sets = part.candidates[start], [], []
+                    cell, ids, sets = part.cell[start], [], []
                 ids.extend(part.doc_id[start:end])
                 sets.extend(found[start:end])
         if ids:
@@ -155,8 +161,61 @@ def _verify(length: int, percent: int):
     return apply
 
 
-def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
-                    bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def _linked(texts: DataFrame, cells: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links between documents of the same cell: ``rep`` hangs together with the smaller ``group``."""
+    gathered = (texts.join(cells, F.col("doc_id") == F.col("node")).select("cell", "doc_id", "text")
+                .repartition("cell").sortWithinPartitions("cell"))
+    return gathered.mapInPandas(_verify(length, percent), "rep long, group long").where("rep <> group")
+
+
+def _parts(shingles: Column, limit: int) -> Column:
+    return F.ceil(shingles / limit)
+
+
+def _part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(parts))
+
+
+def _every(parts: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
+
+
+def _first_cells(tied: DataFrame, limit: int) -> DataFrame:
+    """Deal the documents of each ``tie`` over parts; those of part 0 join every part, which holds the parts together."""
+    sizes = tied.groupBy(F.col("tie").alias("of")).agg(_parts(F.sum("n_shingles"), limit).alias("parts"))
+    dealt = tied.join(sizes, F.col("tie") == F.col("of")).withColumn("part", _part("parts"))
+    joins = F.when(F.col("part") == 0, _every("parts")).otherwise(F.array("part"))
+    return dealt.select("node", "tie", "n_shingles", "parts", F.explode(joins).alias("at"))
+
+
+def _second_cells(split: DataFrame, banded: DataFrame, groups: DataFrame, limit: int) -> DataFrame:
+    """Cells in which documents meet that share a band, but no group so far.
+
+    All such documents of a tie are the columns of a grid, those outside its
+    largest group also the rows, so every pair of different groups meets.
+    """
+    groups = groups.select(F.col("node").alias("grouped"), "component")
+    split = (split.join(groups, F.col("node") == F.col("grouped"), "left")
+             .select("node", "tie", "n_shingles", F.coalesce("component", "node").alias("group")))
+    found = banded.join(split, F.col("rep") == F.col("node"))
+    mixed = (found.groupBy(F.col("band").alias("shared"))
+             .agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high"))
+    loose = (found.join(mixed, F.col("band") == F.col("shared"))
+             .select("node", "tie", "n_shingles", "group").distinct().checkpoint())
+    weights = loose.groupBy("tie", "group").agg(F.sum("n_shingles").alias("weight"))
+    sizes = (weights.groupBy(F.col("tie").alias("of"))
+             .agg(F.sum("weight").alias("all"), F.max(F.struct("weight", "group")).alias("main"))
+             .select("of", F.col("main.group").alias("main"), _parts(F.col("all"), limit).alias("columns"),
+                     _parts(F.col("all") - F.col("main.weight"), limit).alias("rows")))
+    loose = loose.join(sizes, F.col("tie") == F.col("of"))
+    across = (loose.where(F.col("group") != F.col("main"))
+              .select("node", "tie", _part("rows").alias("row"), F.explode(_every("columns")).alias("column")))
+    down = loose.select("node", "tie", F.explode(_every("rows")).alias("row"), _part("columns").alias("column"))
+    return across.unionByName(down).select("node", F.xxhash64("tie", "row", "column").alias("cell"))
+
+
+def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS,
+                    cell_shingles: int = CELL_SHINGLES) -> DataFrame:
     """Groups of documents whose shingle sets are linked, directly or through others.
 
     ``docs`` has unique ``doc_id`` and ``text``.  Two documents are linked if
@@ -164,28 +223,35 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     ``percent`` per cent.  The result has one row per document: ``doc_id``,
     ``n_shingles``, ``component_id`` (the group's smallest ``doc_id``) and
     ``kept`` (whether that is this document).  Null texts and texts without words
-    have no shingles and are linked with nothing.
+    have no shingles and are linked with nothing.  ``cell_shingles`` bounds what
+    one task compares at a time; it does not change the result.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     sketches = texts.mapInPandas(_sketch(length, bands, rows),
                                  "doc_id long, n_shingles long, same binary, bands array<long>").checkpoint()
     classes = (sketches.where("n_shingles > 0").groupBy("same")
-               .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")))
+               .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"),
+                    F.first("bands").alias("bands")))
     banded = classes.select("rep", F.explode("bands").alias("band"))
     lowest = (banded.groupBy(F.col("band").alias("shared"))
               .agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high"))
-    ties = (banded.join(lowest, F.col("band") == F.col("shared")).where("rep <> low")
-            .select("rep", "low").distinct())
-    candidates = connected_components(ties, "rep", "low")
-    smallest = candidates.select(F.col("component").alias("node"), "component").distinct()
-    candidates = candidates.unionByName(smallest).select("node", F.col("component").alias("candidates"))
-
-    gathered = (texts.join(candidates, F.col("doc_id") == F.col("node")).select("candidates", "doc_id", "text")
-                .repartition("candidates").sortWithinPartitions("candidates"))
-    grouped = gathered.mapInPandas(_verify(length, percent), "rep long, group long").where("rep <> group")
+    pairs = (banded.join(lowest, F.col("band") == F.col("shared")).where("rep <> low")
+             .select("rep", "low").distinct())
+    ties = connected_components(pairs, "rep", "low").withColumnRenamed("component", "tie")
+    ties = ties.unionByName(ties.select(F.col("tie").alias("node"), "tie").distinct())
+    ties = ties.join(classes.select("rep", "n_shingles"), F.col("node") == F.col("rep"))
+
+    first = _first_cells(ties.select("node", "tie", "n_shingles"), cell_shingles).checkpoint()
+    links = _linked(texts, first.select("node", F.xxhash64("tie", "at").alias("cell")), length, percent)
+    groups = connected_components(links, "rep", "group")
+    split = first.where("parts > 2").select("node", "tie", "n_shingles").distinct()
+    if not split.isEmpty():
+        more = _linked(texts, _second_cells(split, banded, groups, cell_shingles), length, percent)
+        links = groups.select(F.col("node").alias("rep"), F.col("component").alias("group")).unionByName(more)
+        groups = connected_components(links, "rep", "group")
+
     members = (sketches.select("doc_id", "n_shingles", "same")
                .join(classes.select(F.col("same").alias("of"), "rep"), F.col("same") == F.col("of"), "left"))
-    grouped = grouped.withColumnRenamed("rep", "grouped")
-    component = F.coalesce("group", "rep", "doc_id")
-    return (members.join(grouped, F.col("rep") == F.col("grouped"), "left")
+    component = F.coalesce("component", "rep", "doc_id")
+    return (members.join(groups, F.col("rep") == F.col("node"), "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))

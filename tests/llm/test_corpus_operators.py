@@ -75,6 +75,27 @@ def test_near_duplicates_equal_all_pairs(spark, length, percent):
         (len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, expected))]
 
 
+def test_near_duplicates_do_not_depend_on_the_size_of_cells(spark):
+    # A chain of made-up texts in which only neighbours are linked, a second one close to it, and copies.
+    draw = random.Random(7)
+    words = [f"w{i}" for i in range(100)]
+    texts = []
+    for i in range(40):
+        words[2 * i] = f"new{i}"
+        texts.append(" ".join(words))
+        texts.append(" ".join(words[:78] + [f"other{k}" for k in range(22)]))
+    draw.shuffle(texts)
+    texts += texts[:5]
+    docs = corpus(spark, texts)
+    sets = [set(t.split()) for t in texts]
+    expected = groups(len(texts), [(i, j) for i in range(len(sets)) for j in range(i)
+                                   if 100 * len(sets[i] & sets[j]) >= 96 * len(sets[i] | sets[j])])
+    for cell in (250, 1500, 10**6):
+        found = near_duplicates.near_duplicates(docs, 1, 96, cell_shingles=cell).orderBy("doc_id").collect()
+        assert [r.component_id for r in found] == expected
+    assert 1 < len(set(expected)) < 40
+
+
 @pytest.mark.parametrize("length", [1, 13])
 def test_repeated_passages_equal_a_search_over_all_windows(spark, length):
     texts = made_up_texts(2)
