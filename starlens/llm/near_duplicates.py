@@ -162,10 +162,13 @@ def _verify(length: int, percent: int):
 
 
 def _linked(texts: DataFrame, cells: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links between documents of the same cell: ``rep`` hangs together with the smaller ``group``."""
+    """Links between documents of the same cell: ``rep`` hangs together with the cell's smallest of its ``group``.
+
+    They are stored, so that no task runs this comparison and a later Python step side by side.
+    """
     gathered = (texts.join(cells, F.col("doc_id") == F.col("node")).select("cell", "doc_id", "text")
                 .repartition("cell").sortWithinPartitions("cell"))
-    return gathered.mapInPandas(_verify(length, percent), "rep long, group long").where("rep <> group")
+    return gathered.mapInPandas(_verify(length, percent), "rep long, group long").where("rep <> group").checkpoint()
 
 
 def _parts(shingles: Column, limit: int) -> Column:
@@ -243,9 +246,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, bands:
 
     first = _first_cells(ties.select("node", "tie", "n_shingles"), cell_shingles).checkpoint()
     links = _linked(texts, first.select("node", F.xxhash64("tie", "at").alias("cell")), length, percent)
-    groups = connected_components(links, "rep", "group")
-    split = first.where("parts > 2").select("node", "tie", "n_shingles").distinct()
-    if not split.isEmpty():
+    groups = links.select(F.col("rep").alias("node"), F.col("group").alias("component"))
+    if not first.where("parts > 1").isEmpty():   # links of ties in one cell are complete already
+        groups = connected_components(links, "rep", "group")
+        split = first.where("parts > 2").select("node", "tie", "n_shingles").distinct()
         more = _linked(texts, _second_cells(split, banded, groups, cell_shingles), length, percent)
         links = groups.select(F.col("node").alias("rep"), F.col("component").alias("group")).unionByName(more)
         groups = connected_components(links, "rep", "group")
