@@ -7,8 +7,9 @@
   shuffle, so only the leading rows of each group move.
 * ``global_ranks``: rank, dense rank and row number of every row of a large
   relation without funnelling it through a single task: rows are range
-  partitioned on the ranked value (ties stay together), ranked inside each
-  partition, and shifted by the row and value counts of the partitions before.
+  partitioned in their total order, so ties may spread over partitions, and
+  numbered by the row counts of the partitions before; both ranks of a value
+  follow from its first row.
 """
 
 from __future__ import annotations
@@ -34,16 +35,33 @@ def rank_at_most(df: DataFrame, order: Sequence[Column], n: int, name: str,
     return ranked.where(F.col(name) <= n)
 
 
+def _numbered(df: DataFrame, order: Sequence[Column], name: str, partitions: int) -> DataFrame:
+    """Add each row's place in ``order``, from 1, with one shuffle.
+
+    The sorted rows are checkpointed, so that the counts per partition and the
+    rows they are applied to come from the same materialisation.
+    """
+    rows = (df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+            .withColumn("__id", F.monotonically_increasing_id()).checkpoint())
+    # The upper bits of the id are the partition, the lower 33 the row in it.
+    part = F.shiftright("__id", 33)
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition, a bounded size.
+    offsets = (rows.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
+               .select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before")))
+    place = F.col("__before") + F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return (rows.join(F.broadcast(offsets), part == F.col("__part"))
+            .select(*df.columns, place.cast("int").alias(name)))
+
+
 def global_ranks(df: DataFrame, value: str, tie_break: Sequence[Column],
                  descending: bool = True, partitions: int | None = None,
                  names: tuple[str, str, str] = ("rank", "dense_rank", "row_number")) -> DataFrame:
     """Add rank, dense rank and row number of ``value`` over the whole of ``df``.
 
     NULL values rank after all numbers and equal each other.  ``tie_break``
-    orders rows with equal values for the row number only.  The ranked rows
-    are checkpointed once to the shared checkpoint folder so that the
-    per-partition counts and the rows they are applied to come from the same
-    materialisation.
+    orders rows with equal values for the row number only.  Sorted rows are
+    stored in the shared checkpoint folder.
     """
     rank_name, dense_name, row_name = names
     spark = df.sparkSession
@@ -52,29 +70,8 @@ def global_ranks(df: DataFrame, value: str, tie_break: Sequence[Column],
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
 
-    # Contiguous value ranges per partition; equal values share a partition.
-    tagged = df.repartitionByRange(partitions, key).withColumn("__part", F.spark_partition_id())
-    local = Window.partitionBy("__part").orderBy(key)
-    local_rows = Window.partitionBy("__part").orderBy(key, *tie_break)
-    ranked = (tagged
-              .withColumn("__rank", F.rank().over(local))
-              .withColumn("__dense", F.dense_rank().over(local))
-              .withColumn("__row", F.row_number().over(local_rows))
-              .checkpoint(eager=True))
-
-    # One row per partition: how many rows and distinct values come before it.
-    per_part = ranked.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"),
-                                            F.max("__dense").alias("__values"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "__part",
-        F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__row_offset"),
-        F.coalesce(F.sum("__values").over(before), F.lit(0)).alias("__value_offset"))
-
-    # The offsets table has one row per partition, a bounded size.
-    out = ranked.join(F.broadcast(offsets), "__part")
-    return (out
-            .withColumn(rank_name, (F.col("__row_offset") + F.col("__rank")).cast("int"))
-            .withColumn(dense_name, (F.col("__value_offset") + F.col("__dense")).cast("int"))
-            .withColumn(row_name, (F.col("__row_offset") + F.col("__row")).cast("int"))
-            .drop("__part", "__rank", "__dense", "__row", "__row_offset", "__value_offset"))
+    rows = _numbered(df, [key, *tie_break], row_name, partitions)
+    firsts = rows.groupBy(F.col(value).alias("__value")).agg(F.min(row_name).alias(rank_name))
+    values = _numbered(firsts, [F.col(rank_name).asc()], dense_name, partitions)
+    return (rows.join(values, F.col(value).eqNullSafe(F.col("__value")))
+            .select(*df.columns, *names))

@@ -4,11 +4,15 @@ Exact distinct counts shuffle every (group, value) pair; a HyperLogLog++
 sketch (``approx_count_distinct``) keeps a fixed-size register array per
 group instead, merged map-side, so the shuffle carries one sketch per group
 and partition.  The relative standard deviation ``rsd`` sets the sketch size:
-the error stays within about three standard deviations.
+the error stays within about three standard deviations.  Where most groups are
+small (buyers per product), a DataSketches HLL sketch is used: it lists its few
+values and grows to full registers only for groups with many.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,10 +50,12 @@ FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1
 def approx_customers_per_product(star: Star, rsd: float = BUYER_RSD) -> DataFrame:
     """Per product key: exact dated sales and lines, and an estimate of distinct customers."""
     lines = dated(star.sales).where(F.col("product_key").isNotNull())
+    registers = math.ceil(2 * math.log2(1.04 / rsd))   # as a power of two
+    buyers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", registers))
     return lines.groupBy("product_key").agg(
         F.sum("sales_amount").alias("total_sales"),
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("customer_key", rsd).alias("approx_customers"))
+        F.coalesce(buyers, F.lit(0)).alias("approx_customers"))
 
 
 APPROX_CUSTOMERS_PER_PRODUCT_EXACT_SQL = """

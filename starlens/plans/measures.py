@@ -75,6 +75,17 @@ def buying_customer_count(star: Star) -> DataFrame:
 BUYING_CUSTOMER_COUNT_SQL = "SELECT COUNT(DISTINCT customer_key) AS total_customers FROM fact_sales"
 
 
+def fact_measures(star: Star) -> DataFrame:
+    """All single measures of the order lines in one row, from one scan."""
+    return star.sales.agg(
+        F.sum("sales_amount").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        int_avg("price").alias("avg_price"),
+        F.count("order_number").alias("order_lines"),
+        F.count_distinct("order_number").alias("orders"),
+        F.count_distinct("customer_key").alias("buying_customers"))
+
+
 def product_count(star: Star) -> DataFrame:
     """Product rows with a name; products sharing a name each count."""
     return star.products.agg(F.count("product_name").alias("total_products"))
@@ -99,22 +110,19 @@ def _long_rows(wide: DataFrame, names: dict[str, str]) -> DataFrame:
     ])))
 
 
-def kpi_report(star: Star) -> DataFrame:
+def kpi_report(star: Star, fact: DataFrame | None = None) -> DataFrame:
     """Six headline measures as (measure_name, measure_value) rows.
 
-    The fact is scanned once for its four measures.  Total Products counts
-    distinct product names, unlike ``product_count``.
+    The fact is scanned once for its four measures, or they are taken from
+    ``fact``, a result of ``fact_measures``.  Total Products counts distinct
+    product names, unlike ``product_count``.
     """
-    fact = star.sales.agg(
-        F.sum("sales_amount").alias("sales"),
-        F.sum("quantity").alias("quantity"),
-        int_avg("price").alias("price"),
-        F.count_distinct("order_number").alias("orders"),
-    )
+    if fact is None:
+        fact = fact_measures(star)
     products = star.products.agg(F.count_distinct("product_name").alias("products"))
     customers = star.customers.agg(F.count("customer_key").alias("customers"))
-    return (_long_rows(fact, {"Total Sales": "sales", "Total Quantity": "quantity",
-                              "Average Price": "price", "Total Orders": "orders"})
+    return (_long_rows(fact, {"Total Sales": "total_sales", "Total Quantity": "total_quantity",
+                              "Average Price": "avg_price", "Total Orders": "orders"})
             .unionByName(_long_rows(products, {"Total Products": "products"}))
             .unionByName(_long_rows(customers, {"Total Customers": "customers"})))
 
@@ -229,7 +237,7 @@ GROUP BY c.country
 """
 
 # ---------------------------------------------------------------------------
-# Rankings
+# Rankings.  Those that take ``revenue`` rank it instead of summing the lines again.
 
 
 def product_revenue(star: Star) -> DataFrame:
@@ -246,10 +254,10 @@ WITH product_revenue AS (
 """
 
 
-def top_products(star: Star, n: int = 5) -> DataFrame:
+def top_products(star: Star, n: int = 5, revenue: DataFrame | None = None) -> DataFrame:
     """The ``n`` product names with the most revenue; ties go to the smaller name."""
     order = [F.col("total_revenue").desc_nulls_last(), F.col("product_name").asc_nulls_first()]
-    return top_n(product_revenue(star), order, n)
+    return top_n(product_revenue(star) if revenue is None else revenue, order, n)
 
 
 TOP_PRODUCTS_SQL = _PRODUCT_REVENUE_CTE + """
@@ -258,10 +266,10 @@ ORDER BY total_revenue DESC NULLS LAST, product_name ASC NULLS FIRST LIMIT 5
 """
 
 
-def ranked_products(star: Star, n: int = 5) -> DataFrame:
+def ranked_products(star: Star, n: int = 5, revenue: DataFrame | None = None) -> DataFrame:
     """Product names with revenue rank at most ``n``, every name tied at the cut kept."""
-    return rank_at_most(product_revenue(star), [F.col("total_revenue").desc_nulls_last()], n,
-                        "rank_products")
+    return rank_at_most(product_revenue(star) if revenue is None else revenue,
+                        [F.col("total_revenue").desc_nulls_last()], n, "rank_products")
 
 
 RANKED_PRODUCTS_SQL = _PRODUCT_REVENUE_CTE + """
@@ -273,10 +281,10 @@ SELECT * FROM (
 """
 
 
-def bottom_products(star: Star, n: int = 5) -> DataFrame:
+def bottom_products(star: Star, n: int = 5, revenue: DataFrame | None = None) -> DataFrame:
     """The ``n`` sold product names with the least revenue (a NULL total counts as least)."""
     order = [F.col("total_revenue").asc_nulls_first(), F.col("product_name").asc_nulls_first()]
-    return top_n(product_revenue(star), order, n)
+    return top_n(product_revenue(star) if revenue is None else revenue, order, n)
 
 
 BOTTOM_PRODUCTS_SQL = _PRODUCT_REVENUE_CTE + """
@@ -290,9 +298,10 @@ def _customer_order() -> list:
     return [F.col(c).asc_nulls_first() for c in ("customer_key", "first_name", "last_name")]
 
 
-def top_customers(star: Star, n: int = 10) -> DataFrame:
+def top_customers(star: Star, n: int = 10, revenue: DataFrame | None = None) -> DataFrame:
     """The ``n`` customers (key and name) with the most revenue; unknown customers count as one."""
-    revenue = _revenue_by(star, "customers", ["customer_key", "first_name", "last_name"])
+    if revenue is None:
+        revenue = _revenue_by(star, "customers", ["customer_key", "first_name", "last_name"])
     return top_n(revenue, [F.col("total_revenue").desc_nulls_last(), *_customer_order()], n)
 
 

@@ -3,16 +3,18 @@
 A run evaluates a list of named analyses over one star and stores each
 result as a table in a results namespace (replacing the previous run's),
 then returns one row per step with the table written and its row count.
-Each step is its own Spark job reading only the columns it needs.
+Each step is its own Spark job reading only the columns it needs, or the
+stored result of an earlier step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.operators.trends import month_label
 from starlens.plans import exploration, measures, part_to_whole, performance, trends, warehouse
 from starlens.sources import Star
 
@@ -54,17 +56,54 @@ def exploration_run(star: Star, db: str = "gold", results_db: str = RESULTS_DB)
 
 
 def measures_run(star: Star, results_db: str = RESULTS_DB) -> DataFrame:
-    """Single measures, the KPI report, magnitude breakdowns, rankings and monthly trends."""
+    """Single measures, the KPI report, magnitude breakdowns, rankings and monthly trends.
+
+    The lines are scanned once for all single measures and once per revenue
+    breakdown; rankings, and the other two monthly trends, read the stored
+    results of earlier steps.
+    """
     spark = star.sales.sparkSession
-    names = ["total_sales", "total_quantity", "avg_price", "order_line_count", "order_count",
-             "product_count", "customer_count", "buying_customer_count", "kpi_report",
-             "customers_by_country", "customers_by_gender", "products_by_category",
-             "avg_cost_by_category", "revenue_by_category", "revenue_by_customer", "items_by_country",
-             "top_products", "ranked_products", "bottom_products", "top_customers",
-             "fewest_order_customers"]
-    steps: dict[str, Callable[[], DataFrame]] = {n: (lambda f=getattr(measures, n): f(star)) for n in names}
-    for n in ("sales_by_year_month", "sales_by_month_start", "sales_by_month_label"):
-        steps[n] = lambda f=getattr(trends, n): f(star)
+
+    def stored(step: str) -> DataFrame:
+        return spark.table(f"{results_db}.measures_{step}")
+
+    def single(column: str, name: str) -> Callable[[], DataFrame]:
+        return lambda: stored("fact_measures").select(F.col(column).alias(name))
+
+    def months(key: Column) -> DataFrame:
+        by_month = stored("sales_by_year_month").withColumn(
+            "order_date", F.make_date("order_year", "order_month", F.lit(1)))
+        return by_month.select(key.alias("order_date"), "total_sales", "total_customers",
+                               "total_quantity").orderBy("order_date")
+
+    steps: dict[str, Callable[[], DataFrame]] = {
+        "fact_measures": lambda: measures.fact_measures(star),
+        "total_sales": single("total_sales", "total_sales"),
+        "total_quantity": single("total_quantity", "total_quantity"),
+        "avg_price": single("avg_price", "avg_price"),
+        "order_line_count": single("order_lines", "total_orders"),
+        "order_count": single("orders", "total_orders"),
+        "buying_customer_count": single("buying_customers", "total_customers"),
+        "product_count": lambda: measures.product_count(star),
+        "customer_count": lambda: measures.customer_count(star),
+        "kpi_report": lambda: measures.kpi_report(star, stored("fact_measures")),
+        "customers_by_country": lambda: measures.customers_by_country(star),
+        "customers_by_gender": lambda: measures.customers_by_gender(star),
+        "products_by_category": lambda: measures.products_by_category(star),
+        "avg_cost_by_category": lambda: measures.avg_cost_by_category(star),
+        "revenue_by_category": lambda: measures.revenue_by_category(star),
+        "revenue_by_customer": lambda: measures.revenue_by_customer(star),
+        "items_by_country": lambda: measures.items_by_country(star),
+        "product_revenue": lambda: measures.product_revenue(star),
+        "top_products": lambda: measures.top_products(star, revenue=stored("product_revenue")),
+        "ranked_products": lambda: measures.ranked_products(star, revenue=stored("product_revenue")),
+        "bottom_products": lambda: measures.bottom_products(star, revenue=stored("product_revenue")),
+        "top_customers": lambda: measures.top_customers(star, revenue=stored("revenue_by_customer")),
+        "fewest_order_customers": lambda: measures.fewest_order_customers(star),
+        "sales_by_year_month": lambda: trends.sales_by_year_month(star),
+        "sales_by_month_start": lambda: months(F.col("order_date")),
+        "sales_by_month_label": lambda: months(month_label("order_date")),
+    }
     return run_steps(spark, steps, results_db, "measures_")
 
 

@@ -88,10 +88,10 @@ def test_category_revenue_stream(spark):
 
     def run():
         stream = aggregates.read_sales_stream(spark, landing, files_per_batch=1)
-        _wait(aggregates.start_category_revenue(stream, star.products, f"{base}/out", f"{base}/cp"))
+        _wait(aggregates.start_category_revenue(stream, f"{base}/out", f"{base}/cp"))
 
     _two_waves(files, landing, run)
-    got = rows_of(aggregates.read_category_revenue(spark, f"{base}/out"))
+    got = rows_of(aggregates.read_category_revenue(spark, f"{base}/out", star.products))
     expected = rows_of(measures.revenue_by_category(star))
     assert same_multiset(got, expected), diff(got, expected)
 
