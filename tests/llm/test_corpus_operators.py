@@ -135,6 +135,25 @@ def test_language_model_counts_and_base_scores(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+@pytest.mark.parametrize("held", [2**20, 2**12, 64])
+def test_language_model_counts_every_pair(spark, held):
+    # The made-up words of the first text occur once, so their pairs are the rarest there can be.
+    texts = made_up_texts(12) + [" ".join(f"once{i}" for i in range(50))] * 2
+    tokens = [[None, *WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for t in texts]
+    learnt = [t for i, t in enumerate(tokens) if i % 5]
+    counts, pairs = Counter(w for t in learnt for w in t[1:]), Counter(p for t in learnt for p in zip(t, t[1:]))
+    total, once = sum(counts.values()), sum(n == 1 for n in counts.values())
+    unseen = (once + 1) / (total + once + 2)
+
+    def chance(before, word):
+        alone = (1 - unseen) * counts[word] / total if word in counts else unseen
+        return 0.1 * alone + 0.9 * pairs[before, word] / counts[before] if before in counts else alone
+
+    found = language_model.language_model_scores(corpus(spark, texts), F.col("doc_id") % 5 == 0, held)
+    assert [r.score for r in found.orderBy("doc_id").collect()] == pytest.approx(
+        [sum(math.log10(chance(*p)) for p in zip(t, t[1:])) for t in tokens], rel=1e-9)
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     draw = random.Random(5)
     texts = ["w " * draw.randint(0, 40) for _ in range(900)] + [None]
