@@ -286,6 +286,16 @@ def test_quality_and_toxicity_on_made_up_labels(spark):
     assert all(r.keep for r in unlabelled.collect())
 
 
+def test_quality_rejects_the_lowest_grade_by_default(spark):
+    # Made-up texts and grades; every second one is labelled, the others are unseen.
+    good = [f"Calm words number {i} make a plain sentence." for i in range(200)]
+    bad = [f"BUY!! NOW{i}!! CHEAP!! DEAL!! {i}!!" for i in range(200)]
+    docs = corpus(spark, good + bad)
+    labels = spark.createDataFrame([(i, int(i < 200)) for i in range(0, 400, 2)], "doc_id long, quality int")
+    rated = quality.with_quality(docs, quality.fit_quality(docs, labels)).orderBy("doc_id").collect()
+    assert [r.keep for r in rated] == [True] * 200 + [False] * 200
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = corpus(spark, ["x"]).limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
