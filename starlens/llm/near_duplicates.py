@@ -16,6 +16,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 from starlens.llm.components import connected_components
 from starlens.llm.words import chunks, mix, runs, seeded, window_hashes, word_hashes
 
-# A pair of similarity 0.8 shares one of 40 bands of 6 slots with a chance of 0.99999, of 0.85 with 1 - 6e-9.
-BANDS = 40
-ROWS = 6
+# Signatures have 240 slots, cut into bands of at most 6; a linked pair shares no band with a chance of 1e-5 at most.
+# At similarity 0.8 that takes 40 bands of 6 slots; at 0.85 they miss a pair with a chance of 6e-9.
+SLOTS = 240
+MOST_ROWS = 6
+MISSED = 1e-5
 
 # Shingles of the documents dealt to one cell, about 100 MB while they are compared.
 CELL_SHINGLES = 2_000_000
@@ -217,8 +220,18 @@ def _second_cells(split: DataFrame, banded: DataFrame, groups: DataFrame, limit:
     return across.unionByName(down).select("node", F.xxhash64("tie", "row", "column").alias("cell"))
 
 
-def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS,
-                    cell_shingles: int = CELL_SHINGLES) -> DataFrame:
+def banding(percent: float) -> tuple[int, int]:
+    """Bands and slots per band that bring together all but ``MISSED`` of the pairs of this similarity."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
+    for rows in range(MOST_ROWS, 0, -1):
+        if (1 - (percent / 100) ** rows) ** (SLOTS // rows) <= MISSED:
+            return SLOTS // rows, rows
+    return math.ceil(math.log(MISSED) / math.log1p(-percent / 100)), 1
+
+
+def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, bands: int | None = None,
+                    rows: int | None = None, cell_shingles: int = CELL_SHINGLES) -> DataFrame:
     """Groups of documents whose shingle sets are linked, directly or through others.
 
     ``docs`` has unique ``doc_id`` and ``text``.  Two documents are linked if
@@ -226,9 +239,13 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, bands:
     ``percent`` per cent.  The result has one row per document: ``doc_id``,
     ``n_shingles``, ``component_id`` (the group's smallest ``doc_id``) and
     ``kept`` (whether that is this document).  Null texts and texts without words
-    have no shingles and are linked with nothing.  ``cell_shingles`` bounds what
+    have no shingles and are linked with nothing.  ``bands`` and ``rows`` cut the
+    signatures; by default they follow from ``percent``, so that a linked pair is
+    missed with a chance of at most 1 in 100,000.  ``cell_shingles`` bounds what
     one task compares at a time; it does not change the result.
     """
+    default = banding(percent)
+    bands, rows = bands or default[0], rows or default[1]
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     sketches = texts.mapInPandas(_sketch(length, bands, rows),
                                  "doc_id long, n_shingles long, same binary, bands array<long>").checkpoint()

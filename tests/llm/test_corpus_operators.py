@@ -96,6 +96,27 @@ def test_near_duplicates_do_not_depend_on_the_size_of_cells(spark):
     assert 1 < len(set(expected)) < 40
 
 
+@pytest.mark.parametrize("percent", [20, 50])
+def test_near_duplicates_find_pairs_of_low_similarity(spark, percent):
+    # Made-up pairs of 100 distinct words that are exactly as similar as asked for, and like no other pair.
+    texts = []
+    for pair in range(60):
+        words = [f"p{pair}w{i}" for i in range(100)]
+        half = (100 - percent) // 2
+        texts += [" ".join(words[:100 - half]), " ".join(words[half:])]
+    found = near_duplicates.near_duplicates(corpus(spark, texts), 1, percent).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == [i - i % 2 for i in range(120)]
+
+
+def test_banding_follows_the_similarity():
+    assert near_duplicates.banding(80) == near_duplicates.banding(85) == near_duplicates.banding(100) == (40, 6)
+    for percent in range(1, 101):
+        bands, rows = near_duplicates.banding(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= 1e-5
+    with pytest.raises(ValueError):
+        near_duplicates.banding(0)
+
+
 @pytest.mark.parametrize("length", [1, 13])
 def test_repeated_passages_equal_a_search_over_all_windows(spark, length):
     texts = made_up_texts(2)
