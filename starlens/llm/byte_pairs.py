@@ -2,7 +2,8 @@
 
 Texts are encoded exactly as the tokenizer would encode them whole: long
 texts are first cut where the split pattern always starts a new piece, so
-that no call works on more than a bounded stretch of text.  Ids decode to raw
+that a call works on a bounded stretch of text, and very long runs of white
+space are encoded as the piece that the pattern makes of them.  Ids decode to raw
 bytes, so ids that end within a character lose nothing.
 """
 
@@ -28,11 +29,15 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Characters encoded at a time.
 STRETCH = 100_000
 
-# A single space after a word character and before another one always starts a piece.
-_SAFE = re.compile(r"(?<=\w) (?=\w)")
+# White space as the split pattern understands it; a gap is a run too long for the pattern's own search.
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_GAP = re.compile(f"[{_SPACE}]{{10000,}}")
 
+# No piece goes on from another character into white space.
+_SAFE = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 
-@lru_cache(maxsize=2)
+
+@lru_cache(maxsize=4)
 def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The tokenizer of a rank file's content: a line has a base64 token and its id."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
@@ -40,7 +45,7 @@ def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
 
 
 def stretches(text: str, length: int = STRETCH) -> Iterator[str]:
-    """Cut a text before spaces between words, so that pieces of the split pattern stay whole."""
+    """Cut a text before white space, so that pieces of the split pattern stay whole."""
     start = 0
     while len(text) - start > length:
         cut = _SAFE.search(text, start + length)
@@ -51,10 +56,34 @@ def stretches(text: str, length: int = STRETCH) -> Iterator[str]:
     yield text[start:]
 
 
-def encode_text(tokenizer: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """Token ids of a whole text; none for null or empty text."""
-    parts = [tokenizer.encode_to_numpy(s, disallowed_special=()) for s in stretches(text or "")]
-    return np.concatenate(parts).astype(np.int32)
+class TextEncoder:
+    """Encodes texts of any length and content by a rank file."""
+
+    def __init__(self, ranks: bytes, pattern: str = PATTERN):
+        self.pieces = encoding(ranks, pattern)
+        self.gaps = encoding(ranks, r"\s+")
+
+    def ids(self, text: str | None) -> np.ndarray:
+        """Token ids of a whole text; none for null or empty text.
+
+        A gap is one piece, but for its last character if a word follows.
+        """
+        text, start, parts = text or "", 0, []
+        for gap in _GAP.finditer(text):
+            end = gap.end() - (gap.end() < len(text))
+            parts += [self._encode(self.pieces, s) for s in stretches(text[start:gap.start()])]
+            parts.append(self._encode(self.gaps, text[gap.start():end]))
+            start = end
+        parts += [self._encode(self.pieces, s) for s in stretches(text[start:])]
+        return np.concatenate(parts).astype(np.int32)
+
+    @staticmethod
+    def _encode(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+        return tokenizer.encode_to_numpy(text, disallowed_special=())
+
+    def text(self, ids: np.ndarray) -> bytes:
+        """The bytes that token ids stand for."""
+        return self.pieces.decode_bytes(ids.tolist())
 
 
 def encode_documents(docs: DataFrame, rank_file: str, keep: tuple[str, ...] = ("doc_id",),
@@ -72,10 +101,10 @@ def encode_documents(docs: DataFrame, rank_file: str, keep: tuple[str, ...] = ("
                            T.StructField("decoded", T.BinaryType()), T.StructField("exact", T.BooleanType())])
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = encoding(ranks.value, pattern)
+        encoder = TextEncoder(ranks.value, pattern)
         for part in chunks(batches, "__text"):
-            ids = [encode_text(tokenizer, t.decode(errors="replace")) for t in part["__text"]]
-            decoded = [tokenizer.decode_bytes(i.tolist()) for i in ids]
+            ids = [encoder.ids(t.decode(errors="replace")) for t in part["__text"]]
+            decoded = [encoder.text(i) for i in ids]
             exact = [a == b for a, b in zip(decoded, part["__text"])]
             yield part.drop(columns="__text").assign(ids=ids, decoded=decoded, exact=exact)
 

@@ -123,7 +123,7 @@ def _by_document(group: pd.DataFrame) -> pd.DataFrame:
     docs, starts = unpack(group, docs=np.int64, starts=np.uint32)
     order = np.lexsort((starts, docs))
     docs, starts = docs[order], starts[order]
-    return pd.DataFrame([(docs[a], starts[a:b].tobytes()) for a, b in zip(*runs(docs))], columns=["of", "__starts"])
+    return pd.DataFrame([(docs[a], starts[a:b].tobytes()) for a, b in zip(*runs(docs))], columns=["doc_id", "starts"])
 
 
 def cut_words(text: bytes, starts: np.ndarray, length: int) -> tuple[bytes, int, int]:
@@ -163,7 +163,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     bitmap = spark.sparkContext.broadcast(repeated_windows(texts, length))
     found = (texts.mapInPandas(_ask(length, bitmap, bits), _ASKED)
              .groupBy("part").applyInPandas(_answer(bits), _FOUND)
-             .groupBy("part").applyInPandas(_by_document, "of long, __starts binary"))
+             .groupBy("part").applyInPandas(_by_document, "doc_id long, starts binary"))
 
     @F.pandas_udf("text binary, n_words long, n_removed long")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
@@ -172,8 +172,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    joined = docs.select(*columns).join(found, F.col("doc_id") == F.col("of"), "left")
-    joined = joined.withColumn("__cut", cut(F.col("text").cast("binary"), F.col("__starts")))
-    return joined.select(*[F.when(F.col("text").isNotNull(), F.col("__cut.text").cast("string")).alias(c)
-                           if c == "text" else F.col(c) for c in columns],
-                         F.col("__cut.n_words").alias("n_words"), F.col("__cut.n_removed").alias("n_removed"))
+    # The row travels as one column, so that no name of it can clash.
+    rows = docs.select("doc_id", F.struct(*columns).alias("row")).join(found, "doc_id", "left")
+    rows = rows.select("row", cut(F.col("row.text").cast("binary"), "starts").alias("cut"))
+    return rows.select(*[F.when(F.col("row.text").isNotNull(), F.col("cut.text").cast("string")).alias(c)
+                         if c == "text" else F.col("row")[c].alias(c) for c in columns], "cut.n_words", "cut.n_removed")

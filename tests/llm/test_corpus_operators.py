@@ -232,6 +232,17 @@ def test_byte_pairs_round_trip_and_match_whole_text_encoding(spark):
         assert row.ids == whole.encode_ordinary(text or "") and row.exact and bytes(row.decoded).decode() == (text or "")
 
 
+def test_long_white_space_encodes_as_the_pattern_splits_it():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        encoder = byte_pairs.TextEncoder(f.read())
+    for gap in (" " * 12_000, "\n \t\u3000" * 5_000, " " * 12_000 + "\n"):
+        for text in (gap, "a" + gap, gap + "b", f"a 1{gap}b it's{gap}{gap}", "x" * 110_000 + gap + "!"):
+            assert encoder.ids(text).tolist() == encoder.pieces.encode_ordinary(text)
+    for gap in (" " * 2_000_000, "\n \t" * 700_000):    # more than the pattern alone can search
+        ids = encoder.ids(f"a{gap}b")
+        assert encoder.text(ids).decode() == f"a{gap}b"
+
+
 def test_embedding_links_equal_all_pairs(spark):
     draw = np.random.default_rng(8)
     centres = draw.standard_normal((12, 16))
