@@ -24,8 +24,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group whose 5-word shingles agree to 80 per cent or more."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,9 +38,9 @@ def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("mixed"), "copies")
-    taken = docs.join(copies, F.col("doc_id") == F.col("mixed"))
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
+    taken = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def encoded_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
