@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm import byte_pairs, embedding_links as links, language_model, mixing, near_duplicates as near
-from starlens.llm import passages, quality, toxicity
+from starlens.llm import packing, passages, quality, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -70,3 +70,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with equal labels and a cosine of 0.98 or more."""
     return links.embedding_links(read(spark, folder, "embeddings"), least=0.98)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in training windows of 1024 tokens, with a checksum of their ids."""
+    pieces = packing.packed_documents(read(spark, folder, "documents"), rank_file(), capacity=1024)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
