@@ -35,12 +35,15 @@ def rank_at_most(df: DataFrame, order: Sequence[Column], n: int, name: str,
     return ranked.where(F.col(name) <= n)
 
 
-def _numbered(df: DataFrame, order: Sequence[Column], name: str, partitions: int) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
     """Add each row's place in ``order``, from 1, with one shuffle.
 
     The sorted rows are checkpointed, so that the counts per partition and the
     rows they are applied to come from the same materialisation.
     """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
             .withColumn("__id", F.monotonically_increasing_id()).checkpoint())
     # The upper bits of the id are the partition, the lower 33 the row in it.
@@ -50,8 +53,7 @@ def _numbered(df: DataFrame, order: Sequence[Column], name: str, partitions: int
     offsets = (rows.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
                .select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before")))
     place = F.col("__before") + F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
-    return (rows.join(F.broadcast(offsets), part == F.col("__part"))
-            .select(*df.columns, place.cast("int").alias(name)))
+    return rows.join(F.broadcast(offsets), part == F.col("__part")).select(*df.columns, place.alias(name))
 
 
 def global_ranks(df: DataFrame, value: str, tie_break: Sequence[Column],
@@ -64,14 +66,10 @@ def global_ranks(df: DataFrame, value: str, tie_break: Sequence[Column],
     stored in the shared checkpoint folder.
     """
     rank_name, dense_name, row_name = names
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
 
-    rows = _numbered(df, [key, *tie_break], row_name, partitions)
+    rows = number_rows(df, [key, *tie_break], row_name, partitions)
     firsts = rows.groupBy(F.col(value).alias("__value")).agg(F.min(row_name).alias(rank_name))
-    values = _numbered(firsts, [F.col(rank_name).asc()], dense_name, partitions)
+    values = number_rows(firsts, [F.col(rank_name).asc()], dense_name, partitions)
     return (rows.join(values, F.col(value).eqNullSafe(F.col("__value")))
-            .select(*df.columns, *names))
+            .select(*df.columns, *[F.col(n).cast("int").alias(n) for n in names]))
