@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm import byte_pairs, embedding_links as links, language_model, mixing, near_duplicates as near
-from starlens.llm import packing, passages, quality, toxicity
+from starlens.llm import packing, passages, quality, resampling, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -77,3 +77,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.packed_documents(read(spark, folder, "documents"), rank_file(), capacity=1024)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark's words."""
+    return resampling.resampled(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
