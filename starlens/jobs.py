@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.plans import (approx, behaviour, exploration, measures, part_to_whole, performance, runs, trends,
-                            warehouse)
+from starlens.plans import (approx, behaviour, deliveries, exploration, measures, part_to_whole, performance, runs,
+                            trends, warehouse)
 from starlens.sources import read_feed, read_star
 
 REPORT_DATE = part_to_whole.REPORT_DATE
@@ -324,3 +324,30 @@ def shipping_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.customer_cohort_retention(read_star(spark, folder))
+
+
+# Deliveries into an existing warehouse ----------------------------------------
+
+def feed_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.feed_delivery_audit(read_feed(spark, folder))
+
+
+def sales_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed's sales files into the folder's order lines; stored as ``gold.fact_sales``."""
+    return deliveries.sales_incremental_merge(read_star(spark, folder), read_feed(spark, folder), WAREHOUSE_DB)
+
+
+def warehouse_delivery_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed into the folder's star, stored in ``gold`` with both reports over it."""
+    return deliveries.warehouse_delivery_run(read_star(spark, folder), read_feed(spark, folder), WAREHOUSE_DB, REPORT_DATE)
+
+
+def warehouse_guarded_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the folder's star in ``gold``, then reload from the feed each table whose files are clean enough."""
+    warehouse.write_star(read_star(spark, folder), WAREHOUSE_DB)
+    return deliveries.warehouse_guarded_reload(read_feed(spark, folder), WAREHOUSE_DB)
+
+
+def customer_history_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """All versions of the customer records, stored as ``gold.customer_history``."""
+    return deliveries.customer_history_merge(read_star(spark, folder).customers, read_feed(spark, folder), WAREHOUSE_DB)

@@ -177,7 +177,7 @@ def quarantine(rejects: dict[str, DataFrame], db: str = QUARANTINE_DB) -> DataFr
     return out
 
 
-def _table_of_file(source_file: str) -> F.Column:
+def table_of_file(source_file: str) -> F.Column:
     """Star table a feed file belongs to, from its name prefix (NULL for other files)."""
     col = F.col(source_file)
     out = None
@@ -210,7 +210,7 @@ def warehouse_build(feed: DataFrame, db: str = "gold", max_errors: int | None =
         switch_table(spark, f"{db}.{table}", folder)
 
     # A file that has only a header line is a file too.
-    read = (feed.select(_table_of_file("source_file").alias("table_name"), "source_file", "line_number")
+    read = (feed.select(table_of_file("source_file").alias("table_name"), "source_file", "line_number")
             .groupBy("table_name").agg(F.count_distinct("source_file").alias("files"),
                                        F.count_if(F.col("line_number") != 1).alias("lines_read")))
     rejected = quarantined.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_rejected"))

@@ -131,6 +131,13 @@ def rejects_per_file(classified: DataFrame) -> DataFrame:
     return _keep(classified, loaded=False).groupBy("source_file").agg(F.count(F.lit(1)).alias("rejects"))
 
 
-def is_loaded(classified: DataFrame) -> Column:
-    """True for the rows of ``classified`` whose line loads."""
-    return classified[PARSED][REASON].isNull()
+def without_key(classified: DataFrame, table: str, key: str) -> DataFrame:
+    """Lines that convert but have no ``key``, so cannot be merged; in the form of rejected lines."""
+    return _keep(classified, loaded=True).where(F.col(key).isNull()).select(
+        "source_file", "line_number", F.lit(table).alias("table_name"), "line",
+        F.lit("no_key").alias("reason"), F.lit(key).alias(BAD_COLUMN))
+
+
+def file_arrivals(feed: DataFrame) -> DataFrame:
+    """Every ``source_file`` of the feed with the time it ``arrived``, the earliest of its lines."""
+    return feed.groupBy("source_file").agg(F.min("received_at").alias("arrived"))
