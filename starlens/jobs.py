@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.plans import (approx, behaviour, deliveries, exploration, measures, part_to_whole, performance, runs,
-                            trends, warehouse)
+from starlens.plans import (approx, baskets, behaviour, deliveries, exploration, forecast, marts, measures,
+                            part_to_whole, performance, runs, trends, warehouse)
 from starlens.sources import read_feed, read_star
 
 REPORT_DATE = part_to_whole.REPORT_DATE
@@ -351,3 +351,25 @@ def warehouse_guarded_reload(spark: SparkSession, folder: str) -> DataFrame:
 def customer_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """All versions of the customer records, stored as ``gold.customer_history``."""
     return deliveries.customer_history_merge(read_star(spark, folder).customers, read_feed(spark, folder), WAREHOUSE_DB)
+
+
+# Tables for dashboards ----------------------------------------------------------
+
+def sales_mart_build(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide table of order lines with customer and product attributes, stored as ``gold.sales_mart``."""
+    return marts.sales_mart_build(read_star(spark, folder), WAREHOUSE_DB)
+
+
+def sales_cube_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals for all combinations of year, country and category, stored as ``gold.sales_cube``."""
+    return marts.sales_cube_build(read_star(spark, folder), WAREHOUSE_DB)
+
+
+# Baskets and forecasts ----------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.products_bought_together(read_star(spark, folder))
+
+
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.sales_forecast(read_star(spark, folder))
