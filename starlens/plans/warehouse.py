@@ -93,10 +93,29 @@ def switch_table(spark: SparkSession, table: str, folder: str) -> DataFrame:
             spark.catalog.refreshTable(table)
             return spark.table(table)
         spark.sql(f"DROP TABLE {table}")     # its files stay: tables made here only point to them
-    spark.catalog.createTable(table, path=folder, source="parquet")
+    # Batches that are appended later lie in folders of their own.
+    spark.catalog.createTable(table, path=folder, source="parquet", recursiveFileLookup="true")
     return spark.table(table)
 
 
+def append_batch(batch: DataFrame, table: str, name: str) -> None:
+    """Add a named batch of rows to catalog table ``table``; adding it again replaces its earlier rows.
+
+    The batch's files lie in a folder of that name beside the table's own, so a
+    batch that was cut off can be repeated without loss or doubled rows.  They may
+    hold more columns than the table shows.
+    """
+    spark = batch.sparkSession
+    batch.write.mode("overwrite").parquet(f"{table_folder(spark, table)}/{name}")
+    spark.catalog.refreshTable(table)
+
+
+def table_folder(spark: SparkSession, table: str) -> str:
+    """Where the current contents of a catalog table lie."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return rows.first().data_type
+
+
 def refresh_table(df: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
     """Replace the contents of catalog table ``table`` with ``df``; return the table.
 

@@ -7,8 +7,11 @@ import os
 import shutil
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from starlens import schemas
 from starlens.operators.reports import customer_report
 from starlens.plans import measures, trends, warehouse
 from starlens.sources import read_feed, read_star
@@ -56,6 +59,24 @@ def test_epoch_rewrite_is_idempotent(spark):
     assert sorted(map(tuple, changelog.read_latest(spark, out, ["k"]).collect())) == [(1, "c"), (2, "b")]
 
 
+def test_compaction_changes_no_answer_and_shortens_reads(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "log")
+    changelog.compact(spark, out, ["k"])        # nothing written yet
+    expected = {}
+    for epoch in range(7):
+        rows = [(k, epoch) for k in (None, *range(epoch))]
+        changelog.write_epoch(spark.createDataFrame(rows, "k int, v int"), epoch, out)
+        expected.update(rows)
+        if epoch in (2, 3, 5):
+            changelog.compact(spark, out, ["k"])
+            changelog.compact(spark, out, ["k"])
+        # The last epoch may be written again after a compaction.
+        changelog.write_epoch(spark.createDataFrame(rows, "k int, v int"), epoch, out)
+        assert dict(map(tuple, changelog.read_latest(spark, out, ["k"]).collect())) == expected
+    epochs = {r.epoch for r in changelog.changes(spark, out).where("k is null").collect()}
+    assert epochs == {4, 5, 6}
+
+
 def test_monthly_sales_and_totals_survive_a_restart(spark):
     base = tempfile.mkdtemp(prefix="run-")
     landing = os.path.join(base, "landing")
@@ -96,23 +117,47 @@ def test_category_revenue_stream(spark):
     assert same_multiset(got, expected), diff(got, expected)
 
 
-def test_feed_ingest_matches_the_batch_load(spark):
+def test_feed_ingest_matches_the_batch_load(spark, monkeypatch):
     base = tempfile.mkdtemp(prefix="run-")
     landing = os.path.join(base, "landing")
     os.makedirs(landing)
     feed = read_feed(spark, data_dir("sf0.001"))
     files = _chunks(feed.orderBy("received_at", "source_file", "line_number"), 4, base)
+    warehouse.ensure_database(spark, "live")
+    warehouse.refresh_table(read_star(spark, data_dir("odd")).sales, "live.fact_sales", schemas.SALES)
+    before = spark.table("live.fact_sales").count()
 
     def run():
         stream = ingest.read_feed_stream(spark, landing, files_per_batch=1)
-        _wait(ingest.start_sales_ingest(stream, f"{base}/fact", f"{base}/quarantine", f"{base}/cp"))
-
-    _two_waves(files, landing, run)
-    got = rows_of(ingest.read_ingested(spark, f"{base}/fact"))
+        _wait(ingest.start_sales_ingest(stream, f"{base}/cp", "live", "live_quarantine"))
+
+    # The first run stops in the middle of a batch: its lines are stored, its rejects are not.
+    append = warehouse.append_batch
+
+    def stop(batch, table, name):
+        if "rejects" in table:
+            raise OSError("stopped")
+        append(batch, table, name)
+
+    _arrive(files[:1], landing, 0)
+    monkeypatch.setattr(warehouse, "append_batch", stop)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(warehouse, "append_batch", append)
+    _arrive(files[1:2], landing, 1)
+    run()
+    _arrive(files[2:], landing, 2)
+    run()
+    got = rows_of(ingest.read_ingested(spark, f"{base}/cp", "live"))
     expected = rows_of(warehouse.load_csv(feed, "fact_sales"))
     assert same_multiset(got, expected), diff(got, expected)
-    rejected = changelog.read_all(spark, f"{base}/quarantine").count()
-    assert rejected == warehouse.load_rejects(feed)["fact_sales"].count()
+    spark.catalog.refreshTable("live.fact_sales")
+    spark.catalog.refreshTable("live_quarantine.fact_sales_rejects")
+    table = spark.table("live.fact_sales")
+    assert table.count() == before + len(expected) and table.columns == [f.name for f in schemas.SALES.fields]
+    got = rows_of(spark.table("live_quarantine.fact_sales_rejects"))
+    expected = rows_of(warehouse.load_rejects(feed)["fact_sales"])
+    assert same_multiset(got, expected), diff(got, expected)
 
 
 def test_customer_report_publishes_the_batch_report(spark):
@@ -128,6 +173,12 @@ def test_customer_report_publishes_the_batch_report(spark):
                                                buckets=16, state_partitions=4))
         live_report.publish_customer_report(spark, f"{base}/state", star.customers, f"{base}/report",
                                             buckets=16, as_of=AS_OF)
+        live_report.compact_customer_state(spark, f"{base}/state")
+        # The stored report is right after every publish, not only after the last.
+        seen = spark.read.schema(schemas.SALES).parquet(landing)
+        got = rows_of(live_report.read_customer_report(spark, f"{base}/report"))
+        expected = rows_of(customer_report(seen, star.customers, AS_OF))
+        assert same_multiset(got, expected), diff(got, expected)
 
     _two_waves(files, landing, run)
     got = rows_of(live_report.read_customer_report(spark, f"{base}/report"))
