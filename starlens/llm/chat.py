@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.llm.byte_pairs import TextEncoder, rank_file
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # Control strings of this template and of other common chat templates.
 CONTROL = (TURN, TEXT, END, "<|im_start|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>",
@@ -52,9 +54,9 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _WRITTEN.findall(formatted)]
 
 
-def token_count(text: str) -> int:
-    """Size of a turn for the budget: words and an allowance for its markers."""
-    return len(text.split()) + 4
+def written(role: str, text: str) -> tuple[str, str]:
+    """A turn as the template writes it: what comes before its text, and the text."""
+    return TURN + escape(role) + TEXT, escape(text)
 
 
 @dataclass
@@ -69,8 +71,7 @@ class _Windows:
     repeated: int = 0
     turns: list[tuple[str, str, int]] = field(default_factory=list)
 
-    def add(self, role: str, text: str) -> Iterator[tuple]:
-        size = token_count(text)
+    def add(self, role: str, text: str, size: int) -> Iterator[tuple]:
         if self.number == 0 and not self.turns and self.system is None and role == "system":
             self.system = (role, text, size)
             return
@@ -96,7 +97,7 @@ class _Windows:
         turns = ([self.system] if self.system else []) + self.turns
         known = (self.system is not None) + self.repeated
         for i, (role, text, _) in enumerate(turns):
-            head, body = TURN + escape(role) + TEXT, escape(text)
+            head, body = written(role, text)
             if role == "assistant" and i >= known:
                 loss_from.append(at + len(head))
                 loss_to.append(at + len(head) + len(body))
@@ -108,9 +109,12 @@ class _Windows:
         return out
 
 
-def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> DataFrame:
+def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512, ranks: str | None = None) -> DataFrame:
     """Windows of all conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
+    ``budget`` and ``history`` are numbers of tokens of written turns, markers
+    included, by the rank file ``ranks`` (by default the one that TOKENIZER_DIR has).
+
     Result: ``formatted`` text; the character ranges under the loss mask
     (``loss_from`` inclusive, ``loss_to`` exclusive); how many of its first
     turns repeat history (``n_repeated``) and whether the system turn is a
@@ -125,10 +129,12 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "text")
+    with open(ranks or rank_file(), "rb") as f:
+        table = turns.sparkSession.sparkContext.broadcast(f.read())
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [c.split()[0] for c in WINDOW_SCHEMA.split(", ")]
-        current, out = None, []
+        current, out, encoder = None, [], TextEncoder(table.value)
         for batch in batches:
             ids = [None if pd.isna(i) else int(i) for i in batch.conv_id]
             for conv_id, role, text in zip(ids, batch.role, batch.text):
@@ -136,7 +142,7 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
                     if current is not None:
                         out.append(current.close())
                     current = _Windows(conv_id, budget, history)
-                out.extend(current.add(role, text))
+                out.extend(current.add(role, text, len(encoder.ids("".join(written(role, text)) + END))))
             if out:
                 yield pd.DataFrame(out, columns=columns)
                 out = []
@@ -176,9 +182,9 @@ def read_back(windows: DataFrame) -> DataFrame:
                     if state is not None:
                         out.append(result())
                     state = [conv_id, sha256(), 0, sha256(), 0, 0]
-                written = read_turns(w.formatted)
-                for role, text in written[w.n_system + w.n_repeated:] if w.n_system or not w.window else \
-                        written[w.n_repeated:]:
+                said = read_turns(w.formatted)
+                for role, text in said[w.n_system + w.n_repeated:] if w.n_system or not w.window else \
+                        said[w.n_repeated:]:
                     state[1].update(f"{role}\n{text}\n".encode())
                     state[2] += 1
                 for start, end in zip(w.loss_from, w.loss_to):

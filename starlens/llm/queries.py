@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm import byte_pairs, embedding_links as links, language_model, mixing, near_duplicates as near
 from starlens.llm import packing, passages, quality, resampling, toxicity
+from starlens.llm.byte_pairs import rank_file
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def rank_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:
-    """The tokenizer's rank file, by default in the folder that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
 def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of all documents; one in seven, chosen by a checksum of the id, is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2

@@ -222,6 +222,19 @@ def test_conversations_read_back_exactly(spark):
     assert {r.conv_id: r.n_turns for r in chat.read_back(windows).collect()} == Counter(t[0] for t in turns)
 
 
+def test_chat_windows_keep_to_the_budget_in_tokens(spark):
+    # Made-up turns in a language without spaces, and one turn that is larger than a window.
+    turns = [(c, t, ("system", "user", "assistant")[0 if t == 0 else 1 + t % 2], "语言模型" * (10 + 7 * t % 30))
+             for c in range(3) for t in range(40)] + [(5, 0, "user", "字" * 900), (5, 1, "assistant", "ok")]
+    rows = chat.chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"),
+                             budget=700, history=200).collect()
+    with open(byte_pairs.rank_file(), "rb") as f:
+        encoder = byte_pairs.TextEncoder(f.read())
+    sizes = [(len(encoder.ids(r.formatted)), len(chat.read_turns(r.formatted))) for r in rows]
+    assert all(size <= 700 or count == 1 for size, count in sizes)
+    assert sum(size for size, _ in sizes) > 0.7 * 700 * (len(rows) - 4)
+
+
 def test_byte_pairs_round_trip_and_match_whole_text_encoding(spark):
     texts = made_up_texts(7) + ["long text it's 12  \n " * 20_000, "<|endoftext|>"]
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
