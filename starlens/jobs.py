@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.plans import (approx, baskets, behaviour, deliveries, exploration, forecast, marts, measures,
-                            part_to_whole, performance, runs, trends, warehouse)
+from starlens.plans import (approx, baskets, behaviour, customers, deliveries, drivers, exploration, forecast, marts,
+                            measures, part_to_whole, performance, runs, trends, warehouse)
 from starlens.sources import read_feed, read_star
 
 REPORT_DATE = part_to_whole.REPORT_DATE
@@ -373,3 +373,29 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.sales_forecast(read_star(spark, folder))
+
+
+# Causes and customers -------------------------------------------------------------
+
+def product_margin(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.product_margin(read_star(spark, folder))
+
+
+def sales_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.sales_change_drivers(read_star(spark, folder))
+
+
+def sales_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.sales_anomalies(read_star(spark, folder))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_rfm_scores(read_star(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_recommendations(read_star(spark, folder))
+
+
+def customer_return_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_return_forecast(read_star(spark, folder))
