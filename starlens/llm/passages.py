@@ -61,7 +61,7 @@ def _mark(bits: int):
     return apply
 
 
-def repeated_windows(texts: DataFrame, length: int) -> bytes:
+def repeated_windows(texts: DataFrame, length: int) -> bytearray:
     """Bitmap over the first bits of window hashes: set where a window may occur more than once.
 
     It has ``2**BITMAP_BITS`` bits (32 MB) whatever the input's size.
@@ -73,7 +73,7 @@ def repeated_windows(texts: DataFrame, length: int) -> bytes:
     out = bytearray(size << bits)
     for part, marks in marked.toLocalIterator():
         out[part * size:(part + 1) * size] = marks
-    return bytes(out)
+    return out
 
 
 _ASKED = "part int, hashes binary, docs binary, starts binary"
