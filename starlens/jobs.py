@@ -41,11 +41,11 @@ def customer_age_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the star and its report views in ``gold``, then list what ``gold`` holds."""
+    """Store the star and its report views in ``gold``, then list them; tables built from them are left out."""
     star = read_star(spark, folder)
     warehouse.write_star(star, WAREHOUSE_DB)
     part_to_whole.publish_report_views(spark, WAREHOUSE_DB, REPORT_DATE)
-    return warehouse.table_inventory(spark, WAREHOUSE_DB)
+    return warehouse.table_inventory(spark, WAREHOUSE_DB, [*star.tables(), "report_customers", "report_products"])
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ its report views.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -263,11 +264,15 @@ FACT_SALES_REFRESH_SQL = "SELECT * FROM fact_sales"
 # Profiling
 
 
-def table_inventory(spark: SparkSession, db: str = "gold") -> DataFrame:
-    """Tables and views of namespace ``db`` with their type and current row count; none if it does not exist."""
+def table_inventory(spark: SparkSession, db: str = "gold", names: Sequence[str] | None = None) -> DataFrame:
+    """Tables and views of namespace ``db`` with their type and current row count; none if it does not exist.
+
+    With ``names`` only objects so named are listed.
+    """
     catalog = spark.catalog.currentCatalog()
     known = spark.catalog.databaseExists(db)
-    objects = [t for t in spark.catalog.listTables(db) if not t.isTemporary] if known else []
+    objects = [t for t in spark.catalog.listTables(db)
+               if not t.isTemporary and (names is None or t.name in names)] if known else []
     if not objects:
         schema = "table_catalog string, table_schema string, table_name string, table_type string, row_count bigint"
         return spark.createDataFrame([], schema)
