@@ -256,7 +256,9 @@ def test_long_white_space_encodes_as_the_pattern_splits_it():
         assert encoder.text(ids).decode() == f"a{gap}b"
 
 
-def test_embedding_links_equal_all_pairs(spark):
+@pytest.mark.parametrize("cell_rows", [2048, 8, 2])
+def test_embedding_links_equal_all_pairs(spark, cell_rows):
+    # Small cells have to be cut; the closest vectors stay together and are compared in blocks.
     draw = np.random.default_rng(8)
     centres = draw.standard_normal((12, 16))
     vectors = [(c + draw.standard_normal(16) * s).tolist() for c in centres for s in (0, 0, 0.05, 0.1, 0.15, 0.2)]
@@ -275,7 +277,7 @@ def test_embedding_links_equal_all_pairs(spark):
              and units[i] is not None and units[j] is not None and len(units[i]) == len(units[j])
              and units[i] @ units[j] >= 0.98]
     degree, expected = Counter(x for link in links for x in link), groups(len(rows), links)
-    found = embedding_links.embedding_links(df).orderBy("vec_id").collect()
+    found = embedding_links.embedding_links(df, cell_rows=cell_rows).orderBy("vec_id").collect()
     assert links and [(r.n_links, r.component_id) for r in found] == [(degree[i], g) for i, g in enumerate(expected)]
 
 
