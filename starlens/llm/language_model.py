@@ -1,13 +1,15 @@
-"""Language-model scores from exact counts of words and word pairs.
+"""Language-model scores from a log-frequency Bloom filter of word pairs and exact counts of the rest.
 
 The chance of a word after another mixes the pair's share of the earlier word's
 occurrences with the chance of the word alone.  A text's end is a token of its own
-and stands before the first word of every text, so chances add up to 1.  Words never
-seen in training share one chance, estimated from the words seen once.
+and stands before the first word of every text, so chances add up to 1, but for the rounding
+below.  Words never seen in training share one chance, estimated from the words seen once.
 
 Every pair of the training texts counts, however rare and however large the corpus.
 Counts of words and pairs are unbounded in number, so only those that make up a fixed
-share of all tokens are sent to every task; their number has a bound.  All other
+share of all tokens are sent to every task; their number has a bound.  The pairs among
+them lie in a Bloom filter with their counts rounded on a logarithmic scale, and a text
+reads them by repeated membership probes.  All other
 pairs are dealt by hash: a task gets every occurrence of its pairs, in training and
 other texts, and so counts and scores them at once.  Pairs with a rare word go where
 that word's count is; if both are rare, first to the earlier word and then to the later.
@@ -22,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlens.llm.log_counts import log_counts
 from starlens.llm.parts import pack, part_bits, part_of, part_of_ids, unpack
 from starlens.llm.words import chunks, seeded, word_hashes
 
@@ -170,16 +173,18 @@ def _score_common(frequent, tokens_in_all: int, unseen: float, bits: int):
     """Sums over each text's common pairs, and the other pairs for the tasks that count them."""
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, word_counts, common, common_counts = frequent.value
+        words, word_counts, common = frequent.value
         for part in chunks(batches):
             tokens, counts = _tokens(part.text)
             numbers = _numbers(tokens, words)
             before, pairs = _pairs(numbers, words)
             count = np.zeros(len(tokens))
             count[numbers >= 0] = word_counts[numbers[numbers >= 0]]
-            times = np.zeros(len(tokens), np.int64)
+            times = np.zeros(len(tokens))
             both = np.flatnonzero(pairs >= 0)
-            times[both] = _look_up(pairs[both].astype(np.uint64), common, common_counts)
+            # A pair is no more frequent than its words.
+            most = np.minimum(word_counts[before[both]], word_counts[numbers[both]])
+            times[both] = np.minimum(common.read(pairs[both].astype(np.uint64)), most)
             score, ready = np.zeros(len(tokens)), np.flatnonzero(times)
             score[ready] = _log_chance(count[ready], word_counts[before[ready]], times[ready], tokens_in_all, unseen)
             starts = np.cumsum(counts) - counts
@@ -287,7 +292,8 @@ def language_model_scores(docs: DataFrame, held_out: Column, held: int = 2**WORD
     ``train_tokens``, ``base_score`` (sum of log10 chances with one added to every
     word's count, for comparison) and ``score`` (the model's log10 chance of the text).
     ``held``, at most 2**20, bounds the words and the pairs whose counts every task
-    holds; it does not change the result.
+    holds.  Counts of those pairs are rounded: the log10 chance of a token is off by at most
+    0.08, and by more for about one pair in 900 that the filter holds by chance.
     """
     spark = docs.sparkSession
     bits = part_bits(spark)
@@ -305,7 +311,7 @@ def language_model_scores(docs: DataFrame, held_out: Column, held: int = 2**WORD
     common = _collected(training.mapInPandas(counting, _COUNTED).groupBy("part")
                         .applyInPandas(_common_pairs(total / held), "keys binary, counts binary"))
 
-    frequent = spark.sparkContext.broadcast((*known, *common))
+    frequent = spark.sparkContext.broadcast((*known, log_counts(*common)))
     words_by_part = counted.select("part", "keys", "counts").groupBy("part")
     scored = (texts.mapInPandas(_score_common(frequent, total, unseen, bits), _OCCURRENCES).groupBy("part")
               .cogroup(words_by_part).applyInPandas(_score_pairs(frequent, total, unseen, bits), _RARE).groupBy("part")

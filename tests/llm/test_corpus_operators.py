@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starlens.llm import byte_pairs, chat, edit_fingerprints, embedding_links, language_model, mixing
+from starlens.llm import byte_pairs, chat, edit_fingerprints, embedding_links, language_model, log_counts, mixing
 from starlens.llm import near_duplicates, ordinal, passages, quality, toxicity
 from starlens.llm.components import connected_components
 
@@ -171,8 +171,23 @@ def test_language_model_counts_every_pair(spark, held):
         return 0.1 * alone + 0.9 * pairs[before, word] / counts[before] if before in counts else alone
 
     found = language_model.language_model_scores(corpus(spark, texts), F.col("doc_id") % 5 == 0, held)
-    assert [r.score for r in found.orderBy("doc_id").collect()] == pytest.approx(
-        [sum(math.log10(chance(*p)) for p in zip(t, t[1:])) for t in tokens], rel=1e-9)
+    scores = np.array([r.score for r in found.orderBy("doc_id").collect()])
+    exact = np.array([sum(math.log10(chance(*p)) for p in zip(t, t[1:])) for t in tokens])
+    # Frequent pairs have rounded counts, and a few others are taken for frequent ones.
+    lengths = np.array([len(t) - 1 for t in tokens])
+    assert (np.abs(scores - exact) <= 0.08 * lengths + 2).all()
+    assert np.abs(scores - exact).sum() <= 0.04 * lengths.sum()
+
+
+def test_rounded_counts_are_never_lost():
+    draw = np.random.default_rng(14)
+    keys = np.unique(draw.integers(0, 2**63, 40000, dtype=np.uint64))
+    counts = np.ceil(3 / draw.random(len(keys))).astype(np.int64)
+    stored = log_counts.log_counts(keys[::2], counts[::2])
+    ratio = stored.read(keys[::2]) / counts[::2]
+    assert ratio.min() > 2**-0.26
+    assert (ratio > 2**0.26).mean() < 0.003 and (stored.read(keys[1::2]) > 0).mean() < 0.003
+    assert log_counts.log_counts(keys[:0], counts[:0]).read(keys[:3]).tolist() == [0, 0, 0]
 
 
 def test_mix_meets_targets_and_repeats_itself(spark):
