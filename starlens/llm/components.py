@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlens.llm.parts import share
+
 
 def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links of each batch reduced by union-find to one link per node, to its smallest partner."""
@@ -53,8 +55,11 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _tie(pairs: DataFrame, which: Column) -> DataFrame:
-    lowest = pairs.groupBy(F.col("node").alias("of")).agg(F.min("least").alias("low"))
-    lowest = lowest.select("of", F.least("of", "low").alias("low"))
-    tied = pairs.where(which).join(lowest, F.col("node") == F.col("of"))
+    # A node's pairs are spread over shares of its neighbours, so that a node with very many links fills no task.
+    pairs = pairs.withColumn("share", share(pairs.sparkSession, "least"))
+    lowest = pairs.groupBy(F.col("node").alias("of")).agg(F.min("least").alias("low"),
+                                                          F.collect_set(F.when(which, F.col("share"))).alias("shares"))
+    lowest = lowest.select("of", F.least("of", "low").alias("low"), F.explode("shares").alias("part"))
+    tied = pairs.where(which).join(lowest, (F.col("node") == F.col("of")) & (F.col("share") == F.col("part")))
     return (tied.select(F.col("least").alias("node"), F.col("low").alias("least"))
             .where("node <> least").distinct())

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from starlens.llm.components import connected_components
+from starlens.llm.parts import share
 
 PROJECTIONS = 16
 CELL_ROWS = 2048
@@ -158,11 +159,8 @@ def embedding_links(vectors: DataFrame, least: float = 0.98, recall: float = 0.9
     Equal vectors are compared once and counted with their number of copies.
     ``cell_rows`` bounds the vectors that are compared with each other in one go.
     """
-    spark = vectors.sparkSession
-    # Copies of a vector are spread over shares, so that no task has to take all of them.
-    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
     all_rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"),
-                              F.pmod(F.xxhash64("vec_id"), F.lit(shares)).alias("share"))
+                              share(vectors.sparkSession, "vec_id").alias("share"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     classes = (all_rows.where(usable).groupBy("label", "embedding")

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.components import connected_components
+from starlens.llm.parts import share
 from starlens.llm.words import chunks, mix, runs, seeded, window_hashes, word_hashes
 
 # Signatures have 240 slots, cut into bands of at most 6; a linked pair shares no band with a chance of 1e-5 at most.
@@ -271,8 +272,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, bands:
         links = groups.select(F.col("node").alias("rep"), F.col("component").alias("group")).unionByName(more)
         groups = connected_components(links, "rep", "group")
 
-    members = (sketches.select("doc_id", "n_shingles", "same")
-               .join(classes.select(F.col("same").alias("of"), "rep"), F.col("same") == F.col("of"), "left"))
-    component = F.coalesce("component", "rep", "doc_id")
-    return (members.join(groups, F.col("rep") == F.col("node"), "left")
+    # Copies of a text are spread over shares, so that no task has to take all of them.
+    copies = sketches.select("doc_id", "n_shingles", "same", share(docs.sparkSession, "doc_id").alias("share"))
+    known = (copies.where("n_shingles > 0").groupBy(F.col("same").alias("of"))
+             .agg(F.min("doc_id").alias("rep"), F.collect_set("share").alias("shares"))
+             .join(groups, F.col("rep") == F.col("node"), "left")
+             .select("of", F.coalesce("component", "rep").alias("component"), F.explode("shares").alias("part")))
+    component = F.coalesce("component", "doc_id")
+    return (copies.join(known, (F.col("same") == F.col("of")) & (F.col("share") == F.col("part")), "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from starlens.llm.words import runs, seeded
 
@@ -22,6 +23,15 @@ def part_bits(spark: SparkSession) -> int:
     return min(MOST_BITS, max(1, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() - 1))
 
 
+def share(spark: SparkSession, column: str) -> Column:
+    """One of as many shares as shuffle partitions, by a hash of ``column``.
+
+    Rows with a very frequent key are joined by key and share, so that they spread over tasks;
+    the other side has a row for each share that its key occurs in (``collect_set``, ``explode``).
+    """
+    return F.pmod(F.xxhash64(column), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def part_of(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
