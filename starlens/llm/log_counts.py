@@ -3,7 +3,7 @@
 A key is stored once per level: its count lies between two neighbouring powers of
 ``STEP``, and the key is entered together with every level up to that one.  Reading probes
 level after level until one is missing, so a count costs a few bits, whatever
-the size of the key, and is never read too low.
+the size of the key, and its level is never read too low.
 """
 
 from __future__ import annotations
