@@ -39,7 +39,7 @@ END = np.uint64(0x2545F4914F6CDD1D)     # stands between texts among the word ha
 
 def _tokens(texts) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, each followed by the end token, and the tokens per text."""
-    hashes, counts = word_hashes([t.lower() for t in texts])
+    hashes, counts = word_hashes(t.lower() for t in texts)
     return np.insert(hashes, np.cumsum(counts), END), counts + 1
 
 
@@ -296,9 +296,9 @@ def language_model_scores(docs: DataFrame, held_out: Column, held: int = 2**WORD
     0.08, and by more for about one pair in 900 that the filter holds by chance.
     """
     spark = docs.sparkSession
-    bits = part_bits(spark)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    bits = part_bits(texts)
     training = texts.where("not held_out").select("text")
 
     counted = (training.mapInPandas(_count_words(bits), _COUNTED).groupBy("part")

@@ -45,7 +45,7 @@ def shingle_sets(texts: list[bytes], length: int) -> Iterator[np.ndarray]:
 
     A text of fewer words has one shingle, all its words; one without words has none.
     """
-    hashes, counts = word_hashes([t.lower() for t in texts])
+    hashes, counts = word_hashes(t.lower() for t in texts)
     for end, n in zip(np.cumsum(counts), counts):
         yield np.unique(window_hashes(hashes[end - n:end], min(length, n))) if n else hashes[:0]
 

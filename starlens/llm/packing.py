@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from starlens.llm.byte_pairs import TextEncoder
 from starlens.llm.words import chunks
 
+PACKED_BYTES = 4_000_000     # text whose documents may share windows
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
                 "sequence_id long, offset long")
 
@@ -137,7 +138,7 @@ def packed_documents(docs: DataFrame, rank_file: str, capacity: int = 1024, end:
         encoder = TextEncoder(ranks.value)
         columns = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
         first = TaskContext.get().partitionId() << 33     # windows are numbered within each task
-        for part in chunks(batches):
+        for part in chunks(batches, limit=PACKED_BYTES):
             ids = [np.append(encoder.ids(t.decode(errors="replace")), end).astype("<u4") for t in part.text]
             rows = [(part.doc_id[d], start, length, ids[d][start:start + length].tobytes(), len(ids[d]),
                      first + window, offset) for d, start, length, window, offset in pack_tokens(ids, capacity)]

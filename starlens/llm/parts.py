@@ -2,25 +2,32 @@
 
 Items such as words or windows are far smaller than a Spark row.  They travel as
 arrays: a row holds the items of one batch that belong to one part of the hash
-range.  The number of parts follows ``spark.sql.shuffle.partitions``, so the
-share of a task is set where it is for every other shuffle.
+range.  A task handles its parts one after another, and their number follows the
+size of the texts, so the memory for a part stays the same however large the corpus.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm.words import runs, seeded
 
 MOST_BITS = 16
+PART_BYTES = 8_000_000
 
 
-def part_bits(spark: SparkSession) -> int:
-    """Number of leading hash bits that name a part: as many parts as shuffle partitions, or the next lower power of 2."""
-    return min(MOST_BITS, max(1, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() - 1))
+def part_bits(texts: DataFrame) -> int:
+    """Number of leading hash bits that name a part of the items in ``text``.
+
+    There are about as many parts as shuffle partitions, and more if a part would
+    have the items of more than ``PART_BYTES`` of text.
+    """
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(MOST_BITS, max(1, partitions.bit_length() - 1, (size // PART_BYTES).bit_length()))
 
 
 def share(spark: SparkSession, column: str) -> Column:

@@ -61,12 +61,11 @@ def _mark(bits: int):
     return apply
 
 
-def repeated_windows(texts: DataFrame, length: int) -> bytearray:
+def repeated_windows(texts: DataFrame, length: int, bits: int) -> bytearray:
     """Bitmap over the first bits of window hashes: set where a window may occur more than once.
 
     It has ``2**BITMAP_BITS`` bits (32 MB) whatever the input's size.
     """
-    bits = part_bits(texts.sparkSession)
     marked = (texts.mapInPandas(_short_hashes(length, bits), "part int, hashes binary")
               .groupBy("part").applyInPandas(_mark(bits), "part int, marks binary"))
     size = 1 << (BITMAP_BITS - bits - 3)
@@ -158,9 +157,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     smallest document stays whole.  Null texts stay null and have no words.
     """
     spark = docs.sparkSession
-    bits = part_bits(spark)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    bitmap = spark.sparkContext.broadcast(repeated_windows(texts, length))
+    bits = part_bits(texts)
+    bitmap = spark.sparkContext.broadcast(repeated_windows(texts, length, bits))
     found = (texts.mapInPandas(_ask(length, bitmap, bits), _ASKED)
              .groupBy("part").applyInPandas(_answer(bits), _FOUND)
              .groupBy("part").applyInPandas(_by_document, "doc_id long, starts binary"))

@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Text bytes whose words are held as arrays at a time.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -60,11 +60,20 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all texts in order, and how many words each text has."""
-    split = [t.split() for t in texts]
-    counts = np.fromiter(map(len, split), np.int64, len(split))
-    hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(split)), np.uint64, int(counts.sum()))
-    return hashes, counts
+    """Hashes of all words of all texts in order, and how many words each text has.
+
+    Only one text is held in split form at a time, as words take many times their bytes.
+    """
+    counts = []
+
+    def words() -> Iterator[list[bytes]]:
+        for text in texts:
+            split = text.split()
+            counts.append(len(split))
+            yield split
+
+    hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words())), np.uint64)
+    return hashes, np.array(counts, np.int64)
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

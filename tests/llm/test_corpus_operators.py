@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlens.llm import byte_pairs, chat, edit_fingerprints, embedding_links, language_model, log_counts, mixing
-from starlens.llm import near_duplicates, ordinal, passages, quality, toxicity
+from starlens.llm import near_duplicates, ordinal, parts, passages, quality, toxicity
 from starlens.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -156,6 +156,20 @@ def test_language_model_counts_and_base_scores(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_larger_corpora_have_more_parts_and_equal_scores(spark, monkeypatch):
+    texts = spark.range(20).select(F.repeat(F.lit("word "), 2_000_000).alias("text"))
+    assert parts.part_bits(texts) > parts.part_bits(texts.limit(1))
+    docs = corpus(spark, made_up_texts(6))
+
+    def scores():
+        rows = language_model.language_model_scores(docs, F.col("doc_id") % 5 == 0).orderBy("doc_id").collect()
+        return [v for r in rows for v in r]
+
+    few = scores()
+    monkeypatch.setattr(parts, "PART_BYTES", 200)
+    assert scores() == pytest.approx(few, rel=1e-9)
+
+
 @pytest.mark.parametrize("held", [2**20, 2**12, 64])
 def test_language_model_counts_every_pair(spark, held):
     # The made-up words of the first text occur once, so their pairs are the rarest there can be.
