@@ -218,3 +218,9 @@ def test_customer_report_publish_rewrites_only_touched_slices(spark):
     got = rows_of(live_report.read_customer_report(spark, f"{base}/report"))
     expected = rows_of(customer_report(star.sales, star.customers, AS_OF))
     assert same_multiset(got, expected), diff(got, expected)
+
+
+def test_customer_keys_are_not_broadcast(spark):
+    star = read_star(spark, data_dir("sf0.001"))
+    plan = live_report._members(star.sales, star.customers)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
