@@ -64,3 +64,11 @@ def test_a_day_without_lines_is_reported(spark):
              for d in range(40) if d != 30]
     rows = drivers.sales_anomalies(make_star(spark, sales)).orderBy("order_date").collect()
     assert [((r.order_date - start).days, r.anomaly) for r in rows] == [(30, "No Sales"), (35, "High")]
+
+
+def test_only_partners_that_can_be_recommended_are_gathered(spark):
+    has = spark.createDataFrame([(1, [10, 11, 12]), (2, [10])], "customer_key long, all_owned array<long>")
+    partners = spark.createDataFrame([(10, list(range(11, 60)), [-1 / n for n in range(1, 50)])],
+                                     "owned long, partners array<long>, shares array<double>")
+    rows = baskets.nearest_partners(has, partners, 2).orderBy("customer_key", "share").collect()
+    assert [tuple(r) for r in rows] == [(1, 10, 13, -1 / 3), (1, 10, 14, -1 / 4), (2, 10, 11, -1), (2, 10, 12, -1 / 2)]
