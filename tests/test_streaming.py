@@ -17,6 +17,7 @@ from starlens.plans import measures, trends, warehouse
 from starlens.sources import read_feed, read_star
 from starlens.streaming import aggregates, changelog, customer_report as live_report, ingest
 from tests.conftest import data_dir, diff, rows_of, same_multiset
+from tests.test_small_cases import make_star
 
 AS_OF = dt.date(2027, 1, 15)
 
@@ -221,6 +222,7 @@ def test_customer_report_publish_rewrites_only_touched_slices(spark):
 
 
 def test_customer_keys_are_not_broadcast(spark):
-    star = read_star(spark, data_dir("sf0.001"))
+    star = make_star(spark, [{"order_number": "A", "customer_key": 1, "order_date": dt.date(2024, 1, 1)}],
+                     customers=[{"customer_key": 1}])
     plan = live_report._members(star.sales, star.customers)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
