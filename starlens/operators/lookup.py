@@ -84,6 +84,9 @@ def attach(fact: DataFrame, dim: DataFrame, key: str,
 
     The fact's own ``key`` column is kept; ``attributes`` (names or
     expressions over the dimension) are added, NULL for unmatched rows.
+    A dimension too large to broadcast can carry the hint ``shuffle_hash``: tasks
+    then hold their part of the dimension and let the fact rows pass unsorted, so
+    a key with very many of them takes no memory.
     """
     attrs = _named(attributes)
     dims = dim.select(F.col(key).alias(_DIM_KEY), *[c.alias(n) for n, c in attrs.items()])

@@ -84,20 +84,24 @@ def _members_per_cell(lines: DataFrame, member: str, total: str) -> DataFrame:
             .select("cell.*", total))
 
 
+def cube_lines(star: Star) -> DataFrame:
+    """Dated order lines with their year, country and category; they pass the customers without being sorted."""
+    sales = star.sales.where(F.col("order_date").isNotNull()).select(
+        F.year("order_date").alias("order_year"), "order_number", "customer_key", "product_key", "sales_amount", "quantity")
+    lines = attach(sales, star.products, "product_key", ["category"])
+    return attach(lines, star.customers.hint("shuffle_hash"), "customer_key", ["country"]).drop("product_key")
+
+
 def sales_cube(star: Star) -> DataFrame:
     """Sales, units, orders and buyers for all combinations of year, country and category, with subtotals.
 
-    Order lines are looked up and reduced once into a checkpoint; sums are rolled
-    up from the finest cells, distinct orders and customers from the cells that
-    each of them touches.
+    Order lines are looked up once into a checkpoint; sums are rolled up from the
+    finest cells, distinct orders and customers from the cells that each of them
+    touches.
     """
-    sales = star.sales.where(F.col("order_date").isNotNull()).select(
-        F.year("order_date").alias("order_year"), "order_number", "customer_key", "product_key", "sales_amount", "quantity")
-    lines = attach(attach(sales, star.products, "product_key", ["category"]), star.customers, "customer_key", ["country"])
-    sums = [F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity")]
-    lines = lines.groupBy(*CUBE, "order_number", "customer_key").agg(*sums).checkpoint()
+    lines = cube_lines(star).checkpoint()
+    finest = lines.groupBy(*CUBE).agg(F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
     totals = [F.sum("total_sales").alias("total_sales"), F.sum("total_quantity").alias("total_quantity")]
-    finest = lines.groupBy(*CUBE).agg(*totals)
     rolled = finest.select(F.explode(_rollups(F.struct(*CUBE))).alias("cell"), "total_sales", "total_quantity")
     parts = (rolled.select("cell.*", "total_sales", "total_quantity")
              .unionByName(_members_per_cell(lines, "order_number", "total_orders"), allowMissingColumns=True)

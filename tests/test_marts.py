@@ -56,6 +56,19 @@ def test_cube_equals_counting_every_subset(spark):
     assert marts.sales_cube(make_star(spark)).count() == 0
 
 
+def test_order_lines_pass_a_large_customer_table_unsorted(spark, capsys):
+    star = make_star(spark, [{"customer_key": 1, "order_date": D("2020-05-01")}], [{"customer_key": 1, "country": "France"}])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for lines in (marts.cube_lines(star),):
+            lines.explain()
+            joins = [line for line in capsys.readouterr().out.splitlines() if "Join [customer_key" in line]
+            assert len(joins) == 1 and "ShuffledHashJoin" in joins[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_a_very_large_order_is_paired_in_blocks(spark):
     orders = {"hot": range(130), "B": (1, 2, 2, 3), "C": (2, 3), "D": (7,), "E": (999,)}
     sales = [{"order_number": o, "product_key": k} for o, keys in orders.items() for k in keys]
