@@ -43,13 +43,13 @@ def sales_mart(star: Star) -> DataFrame:
     """Every order line once, with its customer's country, gender and birthdate and its product's attributes.
 
     Dimensions are reduced to one row per key and their spelling settled before
-    the lookups, so the order lines are only joined; adaptive execution splits
-    the partitions of hot keys.
+    the lookups, so the order lines are only joined and pass the customers without
+    being sorted; adaptive execution splits the partitions of hot keys.
     """
     customers = standard_spelling(surviving_rows(star.customers, "customer_key", "create_date"), "country",
                                   star.customers)
     products = standard_spelling(surviving_rows(star.products, "product_key", "start_date"), "category", star.products)
-    lines = attach(star.sales, customers, "customer_key", ["country", "gender", "birthdate"])
+    lines = attach(star.sales, customers.hint("shuffle_hash"), "customer_key", ["country", "gender", "birthdate"])
     return attach(lines, products, "product_key", ["product_name", "category", "subcategory", "cost"])
 
 

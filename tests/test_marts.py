@@ -61,7 +61,7 @@ def test_order_lines_pass_a_large_customer_table_unsorted(spark, capsys):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for lines in (marts.cube_lines(star),):
+        for lines in (marts.sales_mart(star), marts.cube_lines(star)):
             lines.explain()
             joins = [line for line in capsys.readouterr().out.splitlines() if "Join [customer_key" in line]
             assert len(joins) == 1 and "ShuffledHashJoin" in joins[0]
