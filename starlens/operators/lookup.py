@@ -9,8 +9,10 @@ adaptive execution, which knows the real sizes.
 
 Distinct counts cannot be merged over keys.  For them each line is first
 tagged with its key if the dimension knows it (adaptive execution splits the
-partitions of hot keys), so that all unknown keys are one member; then lines
-are reduced per member and attributes attached.
+partitions of hot keys), so that all unknown keys are one member.  Then the pairs
+of member and value are dealt to many tasks before any of them is gathered, each
+task reduces its share to one row per pair, and these are counted per member
+before attributes are attached.
 
 Semantics follow a left join from the fact: every fact line is matched to
 each dimension row with an equal, non-NULL key (a key on two dimension rows
@@ -30,6 +32,10 @@ _DIM_KEY = "__dim_key"
 _FACT_KEY = "__fact_key"
 _KNOWN_KEY = "__known_key"
 
+# Tasks that share the pairs of members and values.  Up to this number (``spark.shuffle.sort.bypassMergeThreshold``)
+# Spark writes rows straight to their partitions; beyond it, a task would hold all its rows to sort them first.
+PAIR_TASKS = 200
+
 
 def _is_column(c: Column, name: str) -> bool:
     """True when ``c`` is the plain column ``name``."""
@@ -93,6 +99,24 @@ def attach(fact: DataFrame, dim: DataFrame, key: str,
     return fact.join(dims, fact[key] == dims[_DIM_KEY], "left").drop(_DIM_KEY)
 
 
+def _per_member(lines: DataFrame, by: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """One row per group ``by`` with all ``measures`` (by their input column), distinct counts included.
+
+    Each line gives one row for every distinct count; the first of them also
+    carries the inputs of the other measures.  These rows are dealt to tasks by
+    group and value, which spreads a group with very many lines.
+    """
+    types = {f.name: f.dataType for f in lines.schema.fields}
+    distinct = [n for n, m in measures.items() if not m.additive]
+    rows = [F.struct(*[(F.col(n) if n == value or (m.additive and value == distinct[0]) else F.lit(None).cast(types[n]))
+                       .alias(n) for n, m in measures.items()]) for value in distinct]
+    pairs = lines.select(*by, F.inline(F.array(*rows))).repartition(PAIR_TASKS, *by, *distinct)
+    additive = [m.over_lines(F.col(n)).alias(n) for n, m in measures.items() if m.additive]
+    pairs = pairs.groupBy(*by, *distinct).agg(*additive) if additive else pairs.distinct()
+    return pairs.groupBy(*by).agg(
+        *[(m.merge(F.col(n)) if m.additive else F.count(n)).alias(n) for n, m in measures.items()])
+
+
 def aggregate_by_dimension(fact: DataFrame, dim: DataFrame, key: str,
                            attributes: Sequence[str] | Mapping[str, Column],
                            measures: Sequence[Measure],
@@ -122,7 +146,9 @@ def aggregate_by_dimension(fact: DataFrame, dim: DataFrame, key: str,
         known = dim.where(F.col(key).isNotNull()).select(F.col(key).alias(_KNOWN_KEY)).distinct()
         tagged = lines.join(known, lines[_FACT_KEY] == known[_KNOWN_KEY], "left")
         lines = tagged.drop(_FACT_KEY).withColumnRenamed(_KNOWN_KEY, _FACT_KEY)
-    per_key = lines.groupBy(_FACT_KEY, *groups).agg(
-        *[m.over_lines(F.col(n)).alias(n) for n, m in zip(inputs, measures)])
+        per_key = _per_member(lines, [_FACT_KEY, *groups], dict(zip(inputs, measures)))
+    else:
+        per_key = lines.groupBy(_FACT_KEY, *groups).agg(
+            *[m.over_lines(F.col(n)).alias(n) for n, m in zip(inputs, measures)])
     joined = per_key.join(dims, per_key[_FACT_KEY] == dims[_DIM_KEY], "left")
     return joined.groupBy(*groups, *attrs).agg(*[m.merge(F.col(n)) for n, m in zip(inputs, measures)])

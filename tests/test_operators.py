@@ -131,6 +131,31 @@ def test_building_a_lookup_runs_no_job_and_reads_the_fact_once(spark):
     assert len(scans) == 1
 
 
+def _steps_before_pairs_are_dealt(df) -> str:
+    """The plan from the exchange that deals pairs of member and value down to the scan of the order lines."""
+    plan = _plan(df)
+    dealt = plan.index("REPARTITION_BY_NUM")
+    return plan[dealt:plan.index("sales_amount", plan.index("FileScan", dealt))]
+
+
+def test_product_report_deals_lines_before_gathering_them(spark):
+    from starlens.operators import product_report
+
+    star = read_star(spark, data_dir("sf0.001"))
+    assert "Aggregate" not in _steps_before_pairs_are_dealt(product_report(star.sales, star.products, jobs.REPORT_DATE))
+
+
+def test_product_report_without_distinct_counts_has_the_same_rows(spark):
+    from starlens.operators import product_report
+
+    star = read_star(spark, data_dir("odd"))
+    short = product_report(star.sales, star.products, jobs.REPORT_DATE, leave_out=("total_orders", "total_customers"))
+    report = product_report(star.sales, star.products, jobs.REPORT_DATE)
+    assert set(report.columns) - set(short.columns) == {"total_orders", "total_customers", "avg_order_revenue"}
+    assert "REPARTITION_BY_NUM" not in _plan(short)
+    _same(short, report.select(*short.columns))
+
+
 def test_only_used_tables_are_opened(spark, tmp_path):
     star = read_star(spark, data_dir("sf0.001"))
     star.customers.limit(5).write.parquet(str(tmp_path / "dim_customers.parquet"))
