@@ -315,7 +315,7 @@ LIMIT 10
 def fewest_order_customers(star: Star, n: int = 3) -> DataFrame:
     """The ``n`` buying customers with the fewest distinct orders."""
     orders = aggregate_by_dimension(
-        star.sales, star.customers, "customer_key", ["customer_key", "first_name", "last_name"],
+        star.sales, star.customers.hint("shuffle_hash"), "customer_key", ["customer_key", "first_name", "last_name"],
         [measure("total_orders", "count_distinct", "order_number")])
     return top_n(orders, [F.col("total_orders").asc(), *_customer_order()], n)
 

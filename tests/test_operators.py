@@ -145,6 +145,19 @@ def test_product_report_deals_lines_before_gathering_them(spark):
     assert "Aggregate" not in _steps_before_pairs_are_dealt(product_report(star.sales, star.products, jobs.REPORT_DATE))
 
 
+def test_customer_report_does_not_sort_lines_before_dealing_them(spark):
+    from starlens.operators import customer_report
+
+    star = read_star(spark, data_dir("sf0.001"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        steps = _steps_before_pairs_are_dealt(customer_report(star.sales, star.customers, jobs.REPORT_DATE))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ShuffledHashJoin" in steps and "Sort" not in steps and "Aggregate" not in steps
+
+
 def test_product_report_without_distinct_counts_has_the_same_rows(spark):
     from starlens.operators import product_report
 
