@@ -22,6 +22,20 @@ from starlens.sources import Star, csv_feed
 # What new rows of a table are merged by.
 MERGE_KEY = {"dim_customers": "customer_key", "dim_products": "product_key", "fact_sales": "order_number"}
 
+# Up to this many replaced orders are sent to every task; for more, order lines are shuffled.
+BROADCAST_ORDERS = 500_000
+
+
+def _replaced_orders(given: DataFrame, valid: DataFrame) -> DataFrame:
+    """Order numbers of ``given`` that are also in ``valid``, stored in a checkpoint and marked for broadcast if few.
+
+    Deliveries bring mostly new orders, so shuffling order numbers alone first
+    usually spares shuffling all given lines.
+    """
+    orders = valid.select("order_number").hint("shuffle_hash")
+    replaced = given.select("order_number").join(orders, "order_number", "left_semi").distinct().checkpoint()
+    return F.broadcast(replaced) if replaced.count() <= BROADCAST_ORDERS else replaced
+
 
 def merge_orders(given: DataFrame, new: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Order lines after the files that ``new`` was read from are taken in.
@@ -37,7 +51,7 @@ def merge_orders(given: DataFrame, new: DataFrame, arrivals: DataFrame) -> DataF
              .agg(F.max(F.struct("arrived", "source_file")).alias("last"))
              .select("order_number", "last.source_file"))
     taken = new.join(valid, ["order_number", "source_file"], "left_semi")
-    kept = given.join(valid, "order_number", "left_anti")
+    kept = given.join(_replaced_orders(given, valid), "order_number", "left_anti")
     return kept.select(*names).unionByName(taken.select(*names))
 
 

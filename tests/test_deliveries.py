@@ -52,6 +52,23 @@ def test_last_file_of_an_order_wins_and_merging_again_changes_nothing(spark):
                                                       "merge_check")) == expected
 
 
+@pytest.mark.parametrize("limit, join", [(deliveries.BROADCAST_ORDERS, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_given_lines_are_shuffled_only_if_many_orders_are_replaced(spark, monkeypatch, limit, join):
+    given = make_star(spark, sales=[{"order_number": o, "sales_amount": a} for o, a in GIVEN]).sales
+    feed = make_feed(spark, FILES)
+    new = csv_feed.accepted(csv_feed.classify(feed, "fact_sales"), "fact_sales")
+    monkeypatch.setattr(deliveries, "BROADCAST_ORDERS", limit)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = deliveries.merge_orders(given, new, csv_feed.file_arrivals(feed))
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert amounts(merged) == sorted([("A", 10), ("A", 11), ("B", 2), ("C", 7), ("D", 6), (None, 3)], key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [row for row in plan.splitlines() if join in row and "LeftAnti" in row]
+
+
 def test_failed_merge_leaves_the_table(spark, monkeypatch):
     star = make_star(spark, sales=[{"order_number": o, "sales_amount": a} for o, a in GIVEN])
     warehouse.ensure_database(spark, "failed_merge")

@@ -119,6 +119,19 @@ def test_published_reports_equal_the_dataframe_reports(spark, folder):
         _same(view, report(star).select(*view.columns))
 
 
+@pytest.mark.parametrize("name", ["report_customers", "report_products"])
+def test_counting_a_published_report_sums_lines_before_looking_them_up(spark, name):
+    from starlens.plans import part_to_whole
+
+    view = part_to_whole.publish_report_view(spark, name, "view_check", folder=data_dir("sf0.001"))
+    plan = view.agg(F.count(F.lit(1)), F.sum("total_sales"))._jdf.queryExecution().optimizedPlan().toString()
+    steps = [line.strip(" :+-") for line in plan.splitlines()]
+    lines = [i for i, step in enumerate(steps) if step.startswith("Relation") and "sales_amount" in step]
+    assert len(lines) == 1
+    above = [step.split()[0] for step in steps[:lines[0]]]
+    assert above[::-1].index("Aggregate") < above[::-1].index("Join")
+
+
 def test_building_a_lookup_runs_no_job_and_reads_the_fact_once(spark):
     from starlens.operators import customer_report
 
