@@ -41,17 +41,26 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """
     links = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("least"))
     links = links.where("node <> least").mapInPandas(_forest, "node long, least long").distinct().checkpoint()
-    known = None
-    while True:
-        state = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "least").cast("decimal(38,0)"))).first())
-        if state == known or not state[0]:
-            return links.withColumnRenamed("least", "component")
-        known = state
+    while not _settled(links):
         # Tie the larger neighbours of every node to the node's smallest neighbour.
-        both = links.unionByName(links.select(F.col("least").alias("node"), F.col("node").alias("least")))
-        links = _tie(both, F.col("least") > F.col("node"))
+        links = _tie(_pairs(links, ("node", "least"), ("least", "node")), F.col("least") > F.col("node"))
         # Tie every node and its smaller neighbours to the smallest of them.
-        links = _tie(links.unionByName(links.select("node", F.col("node").alias("least"))), F.lit(True)).checkpoint()
+        links = _tie(_pairs(links, ("node", "least"), ("node", "node")), F.lit(True)).checkpoint()
+    return links.withColumnRenamed("least", "component")
+
+
+def _pairs(links: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+    """For every link a row for each of ``ends``, in one pass over the links."""
+    pairs = F.array(*[F.struct(F.col(a).alias("node"), F.col(b).alias("least")) for a, b in ends])
+    return links.select(F.explode(pairs).alias("pair")).select("pair.*")
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node without a smaller partner: then that is its component's smallest."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("node").alias("end"), F.lit(1).alias("up")),
+                                          F.struct(F.col("least").alias("end"), F.lit(0).alias("up")))).alias("at"))
+    ups = ends.groupBy("at.end").agg(F.sum("at.up").alias("ups"), F.min("at.up").alias("least_up"))
+    return ups.where("ups > least_up").isEmpty()
 
 
 def _tie(pairs: DataFrame, which: Column) -> DataFrame:

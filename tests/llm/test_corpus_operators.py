@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starlens.llm import byte_pairs, chat, edit_fingerprints, embedding_links, language_model, log_counts, mixing
-from starlens.llm import near_duplicates, ordinal, parts, passages, quality, toxicity
+from starlens.llm import byte_pairs, chat, components, edit_fingerprints, embedding_links, language_model, log_counts
+from starlens.llm import mixing, near_duplicates, ordinal, parts, passages, quality, toxicity
 from starlens.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -380,3 +380,14 @@ def test_empty_tables_give_empty_results(spark):
                   language_model.language_model_scores(docs, F.lit(False)), mixing.mix_sources(docs),
                   embedding_links.embedding_links(vectors), chat.read_back(chat.chat_windows(turns))):
         assert empty.collect() == []
+
+
+def test_components_take_no_more_steps_than_they_need(spark, monkeypatch):
+    steps, tie = [], components._tie
+    monkeypatch.setattr(components, "_tie", lambda *args: steps.append(1) or tie(*args))
+    star = spark.range(1, 50, numPartitions=1).select("id", F.lit(0).cast("long").alias("hub"))
+    assert {tuple(r) for r in components.connected_components(star, "id", "hub").collect()} == {(i, 0) for i in range(1, 50)}
+    assert not steps
+    chain = spark.range(0, 40, numPartitions=8).select("id", (F.col("id") + 1).alias("next"))
+    assert {tuple(r) for r in components.connected_components(chain, "id", "next").collect()} == {(i, 0) for i in range(1, 41)}
+    assert steps
